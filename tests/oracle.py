@@ -43,6 +43,19 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _scalar(v):
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if isinstance(v, (np.bool_,)):
+        return bool(v)
+    if isinstance(v, np.integer):
+        return int(v)
+    return v
+
+
 def frames_equal(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str] | None = None,
                  rel: float = 1e-9, abs_: float = 1e-9) -> tuple[bool, str]:
     """Order-insensitive comparison with a float tolerance; returns (ok, message)."""
@@ -65,8 +78,8 @@ def frames_equal(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str] |
                 i = int(np.argmin(close))
                 return False, f"column {c} differs at row {i}: {xv[i]} vs {yv[i]}\n{a.iloc[i].to_dict()}\n{e.iloc[i].to_dict()}"
         else:
-            xs = [None if (v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT) else v for v in x]
-            ys = [None if (v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT) else v for v in y]
+            xs = [_scalar(v) for v in x]
+            ys = [_scalar(v) for v in y]
             for i, (p, q) in enumerate(zip(xs, ys)):
                 if p != q and not (p is not None and q is not None and str(p) == str(q)):
                     return False, f"column {c} differs at row {i}: {p!r} vs {q!r}"
