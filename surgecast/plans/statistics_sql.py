@@ -225,3 +225,82 @@ STATE_TRENDS = state_trends_sql()
 STATE_YOY_CHANGE = state_yoy_change_sql()
 DRUG_TOLL_YOY = drug_toll_yoy_sql()
 TOP10_STATE_SHARE = top10_state_share_sql()
+
+# ---- census tables ----------------------------------------------------------------
+
+_B1 = {"B01001_001E": "total_population", "B17001_001E": "poverty_universe", "B17001_002E": "poverty_below",
+       "B19013_001E": "median_household_income", "B23025_003E": "civilian_labor_force", "B23025_005E": "unemployed"}
+_B2 = {"B01002_001E": "median_age", "B27010_001E": "insurance_universe", "B27010_017E": "u1",
+       "B27010_033E": "u2", "B27010_050E": "u3"}
+
+
+def _batch_sql(batch: int, fields: dict, with_name: bool) -> str:
+    cols = ["t[list_position(h, 'zip code tabulation area')] AS zip_code"]
+    if with_name:
+        cols.append("t[list_position(h, 'NAME')] AS NAME")
+    cols += [_num(f"t[list_position(h, '{code}')]") + f" AS {name}" for code, name in fields.items()]
+    return f"""(SELECT DISTINCT * FROM (SELECT {', '.join(cols)} FROM (
+  SELECT j[1] AS h, unnest(j[2:]) AS t FROM (SELECT from_json(body, '[["VARCHAR"]]') AS j FROM acs_payloads
+  WHERE batch = {batch}))) WHERE zip_code IS NOT NULL)"""
+
+
+CENSUS = f"""WITH
+b1 AS {_batch_sql(1, _B1, True)},
+b2 AS {_batch_sql(2, _B2, False)},
+m AS (SELECT coalesce(b1.zip_code, b2.zip_code) AS zip_code, b1.*, b2.* EXCLUDE (zip_code),
+      b2.zip_code IS NOT NULL AS has_b2 FROM b1 FULL OUTER JOIN b2 ON b1.zip_code = b2.zip_code),
+r AS (SELECT zip_code, NAME, total_population::BIGINT AS total_population, median_household_income, median_age,
+  round_even(poverty_below / CASE WHEN poverty_universe < 1 THEN 1 ELSE poverty_universe END * 100 * 10, 0) / 10
+    AS poverty_rate,
+  round_even(unemployed / CASE WHEN civilian_labor_force < 1 THEN 1 ELSE civilian_labor_force END * 100 * 10, 0) / 10
+    AS unemployment_rate,
+  CASE WHEN has_b2 THEN round_even((coalesce(u1, 0) + coalesce(u2, 0) + coalesce(u3, 0))
+    / CASE WHEN insurance_universe < 1 THEN 1 ELSE insurance_universe END * 100 * 10, 0) / 10 END AS uninsured_pct
+  FROM m),
+census AS (SELECT r.* EXCLUDE (zip_code), zip_code,
+  round_even((coalesce(poverty_rate, 0) / 100 * 0.4 + coalesce(unemployment_rate, 0) / 100 * 0.3
+    + coalesce(uninsured_pct, 0) / 100 * 0.3) * 1000, 0) / 1000 AS vulnerability_score FROM r),
+"""
+
+CENSUS_INGEST = CENSUS + """_x AS (SELECT 1)
+SELECT zip_code, NAME, total_population, median_household_income, median_age, poverty_rate, unemployment_rate,
+  uninsured_pct, vulnerability_score FROM census"""
+
+VULNERABILITY_SUMMARY = CENSUS + """_x AS (SELECT 1)
+SELECT count(*)::BIGINT AS zips, avg(poverty_rate) AS avg_poverty_rate,
+  median(median_household_income)::DOUBLE AS median_income,
+  count(*) FILTER (WHERE vulnerability_score > 0.3)::BIGINT AS high_score_zips,
+  (count(*) FILTER (WHERE vulnerability_score > 0.3))::DOUBLE / count(*) * 100 AS high_score_pct FROM census"""
+
+SCORE_HISTOGRAM = CENSUS + """
+lh AS (SELECT min(vulnerability_score) AS lo, max(vulnerability_score) AS hi FROM census),
+b AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(floor((vulnerability_score - lo) / ((hi - lo) / 50.0)) + 1, 50)
+  END::INTEGER AS bin FROM census, lh WHERE vulnerability_score IS NOT NULL),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin),
+bins AS (SELECT unnest(range(1, 51))::INTEGER AS bin)
+SELECT bins.bin, lo + (bins.bin - 1) * ((hi - lo) / 50.0) AS bin_lo, lo + bins.bin * ((hi - lo) / 50.0) AS bin_hi,
+  coalesce(c.n, 0)::BIGINT AS n
+FROM bins CROSS JOIN lh LEFT JOIN c ON c.bin = bins.bin WHERE lh.lo IS NOT NULL"""
+
+MOST_VULNERABLE_ZIPS = CENSUS + """_x AS (SELECT 1)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY vulnerability_score DESC NULLS LAST, zip_code ASC)::INTEGER AS rank,
+  zip_code, NAME, vulnerability_score, poverty_rate, unemployment_rate, uninsured_pct, median_household_income,
+  total_population FROM census) WHERE rank <= 50"""
+
+ZIP_LOOKUP = CENSUS + """_x AS (SELECT 1)
+SELECT zip_code, NAME, total_population, median_household_income, median_age, poverty_rate, unemployment_rate,
+  uninsured_pct, vulnerability_score FROM census WHERE zip_code = '60007'"""
+
+ZIP_RISK_PROFILE = CENSUS + """
+med AS (SELECT median(poverty_rate) AS p, median(unemployment_rate) AS u, median(uninsured_pct) AS i,
+  median(median_household_income) AS inc, count(*) AS n FROM census)
+SELECT zip_code, vulnerability_score,
+  CASE WHEN vulnerability_score > 0.3 THEN 'High Risk' WHEN vulnerability_score > 0.15 THEN 'Moderate Risk'
+    ELSE 'Lower Risk' END AS tier,
+  coalesce(vulnerability_score > 0.2, false) AS needs_resources,
+  (SELECT count(*) FROM census c2 WHERE c2.vulnerability_score <= c.vulnerability_score) * 100.0 / med.n AS percentile,
+  CASE WHEN poverty_rate > med.p THEN 'Above' ELSE 'Below' END AS poverty_side,
+  CASE WHEN unemployment_rate > med.u THEN 'Above' ELSE 'Below' END AS unemployment_side,
+  CASE WHEN uninsured_pct > med.i THEN 'Above' ELSE 'Below' END AS uninsured_side,
+  CASE WHEN median_household_income > med.inc THEN 'Above' ELSE 'Below' END AS income_side
+FROM census c, med"""
