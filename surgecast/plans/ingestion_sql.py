@@ -92,3 +92,12 @@ SELECT source, sum(_copies)::BIGINT AS total_received,
   (count(*) FILTER (WHERE verdict = 'OK'))::DOUBLE / greatest(sum(_copies), 1) AS completeness
 FROM (SELECT *, {_verdict_sql()} AS verdict FROM {_DISTINCT_MESSAGES})
 GROUP BY source"""
+
+STREAM_CELL_COUNTS = """
+SELECT zip_code, to_timestamp(((epoch_us("timestamp") // 21600000000) * 21600000000) / 1000000) AS window_start,
+  count(*)::BIGINT AS ems_dispatch_count, avg(CAST(naloxone_administered AS INTEGER)) AS ems_naloxone_rate,
+  count(*) FILTER (WHERE outcome = 'fatal')::BIGINT AS ems_fatal_count,
+  avg(response_time_min) AS ems_avg_response_time
+FROM (SELECT DISTINCT * FROM ems_runs WHERE "timestamp" IS NOT NULL AND zip_code IS NOT NULL
+      AND event_type IS NOT NULL AND naloxone_administered IS NOT NULL AND outcome IS NOT NULL)
+GROUP BY ALL"""
