@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -38,6 +39,8 @@ from surgecast.sources.tables import table_path
 
 HORIZON_LABELS = L.label_columns()
 PRIMARY_LABEL = "target_24h"
+_FIT_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
 
 
 # ---- light queries: split, labels, weights, baseline score ---------------------------
@@ -188,12 +191,15 @@ def model_for(spark: SparkSession, td: TrainingData, label: str, features: list[
     features = features or td.features
     name = name or label
     path = _model_path(spark, td, name)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        model = MD.fit_boosted_trees(train if train is not None else td.train, features, label)
-        model.write().overwrite().save(path)
-        return model
+    with _LOCKS_GUARD:
+        lock = _FIT_LOCKS.setdefault(path, threading.Lock())
+    with lock:  # concurrent requests for one model fit it once
+        try:
+            return PipelineModel.load(path)
+        except Exception:
+            model = MD.fit_boosted_trees(train if train is not None else td.train, features, label)
+            model.write().overwrite().save(path)
+            return model
 
 
 def _parallel(fns) -> list:
@@ -237,15 +243,18 @@ def _ranked_importance(imp: DataFrame) -> DataFrame:
     return imp.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance", "novel")
 
 
-def _ablation(spark: SparkSession, td: TrainingData) -> DataFrame:
-    sets = MD.feature_sets(td.features)
-
+def _ablation_jobs(spark: SparkSession, td: TrainingData) -> list:
+    """One job per feature set; the full set is the 24-hour model itself."""
     def run(name, feats):
         def fit():
-            model = model_for(spark, td, PRIMARY_LABEL, feats, name=f"ablation_{name}")
+            model_name = PRIMARY_LABEL if feats == td.features else f"ablation_{name}"
+            model = model_for(spark, td, PRIMARY_LABEL, feats, name=model_name)
             return name, len(feats), RM.roc_auc(_scored(model, td.test, PRIMARY_LABEL)).first()["auc"]
         return fit
-    results = _parallel([run(k, v) for k, v in sets.items()])
+    return [run(k, v) for k, v in MD.feature_sets(td.features).items()]
+
+
+def _ablation_table(spark: SparkSession, results: list) -> DataFrame:
     base = {n: a for n, _, a in results}.get("event_counts_only")
     rows = [(n, k, None if a is None else round(a, 4),
              None if (a is None or base is None) else round(a - base, 4)) for n, k, a in results]
@@ -269,8 +278,11 @@ def risk_model_training(spark: SparkSession, data_dir: str, run_dir: str | None
             write_parquet(_ranked_importance(imp), join_path(td.run_dir, "importance", label))
             return label, _metrics_row(spark.read.parquet(join_path(td.run_dir, "predictions", label)))
         return run
-    results = dict(_parallel([horizon(c) for c in labels]))
-    ablation = _ablation(spark, td)
+    jobs = [horizon(c) for c in labels]
+    ablation_jobs = _ablation_jobs(spark, td)
+    done = _parallel(jobs + ablation_jobs)
+    results = dict(done[:len(jobs)])
+    ablation = _ablation_table(spark, done[len(jobs):])
     abl = {r["feature_set"]: {"n_features": r["n_features"], "auc_roc": r["auc_roc"], "delta": r["delta"]}
            for r in ablation.collect()}
     rows = []
@@ -314,7 +326,8 @@ def shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ablation_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """24-hour ROC area for four feature sets, with the change against event counts only."""
-    return _ablation(spark, prepare_training(spark, data_dir))
+    td = prepare_training(spark, data_dir)
+    return _ablation_table(spark, _parallel(_ablation_jobs(spark, td)))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

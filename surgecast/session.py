@@ -17,7 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
-OUTPUT_ROOT_CONF = "surgecast.output.root"
+OUTPUT_ROOT_CONF = "spark.surgecast.output.root"
 
 
 def build_session(master: str = "local[*]", app_name: str = "surgecast", **conf: str) -> SparkSession:
@@ -67,12 +67,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables the jobs write.
 
-    ``surgecast.output.root`` if set, else a folder beside the checkpoints.
+    ``spark.surgecast.output.root`` if set, else a folder beside the checkpoints.
     """
     configured = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/surgecast-output"
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return base.rstrip("/") + "/surgecast-output"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
