@@ -50,6 +50,18 @@ DEFAULT_TREND_STATES = ("United States", "Ohio", "California", "Florida", "West
 SYNTHETIC_OPIOIDS = "Synthetic opioids, excl. methadone (T40.4)"
 HEROIN = "Heroin (T40.1)"
 
+# Short display names of the tracked indicators; other values pass through unchanged.
+DRUG_LABELS = {
+    "Number of Drug Overdose Deaths": "All drug overdoses",
+    "Natural & semi-synthetic opioids (T40.2)": "Prescription opioids",
+    "Heroin (T40.1)": "Heroin",
+    "Synthetic opioids, excl. methadone (T40.4)": "Synthetic opioids (mainly fentanyl)",
+    "Methadone (T40.3)": "Methadone",
+    "Opioids (T40.0-T40.4,T40.6)": "All opioids",
+    "Cocaine (T40.5)": "Cocaine",
+    "Psychostimulants with abuse potential (T43.6)": "Stimulants (mainly methamphetamine)",
+}
+
 CLEAN_COLUMNS = ("state_abbr", "state_name", "year", "month", "month_num", "date", "period", "indicator",
                  "death_count", "pct_complete", "predicted_value")
 
@@ -75,6 +87,15 @@ def clean_monthly(raw: DataFrame, indicators=TRACKED_INDICATORS) -> DataFrame:
             .where(F.col("death_count").isNotNull()))
 
 
+def drug_label(c: str | Column = "indicator") -> Column:
+    """Display name of an indicator; unknown values pass through."""
+    c = F.col(c) if isinstance(c, str) else c
+    pairs = []
+    for raw, label in DRUG_LABELS.items():
+        pairs += [F.lit(raw), F.lit(label)]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), c), c)
+
+
 def _total_12m(clean: DataFrame) -> DataFrame:
     return clean.where((F.col("indicator") == TOTAL) & (F.col("period") == PERIOD_12M))
 

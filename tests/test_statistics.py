@@ -200,3 +200,25 @@ def test_dataset_profile(spark, small_dir):
     rows = {r.dataset: r for r in acquisition.dataset_profile(spark, small_dir).collect()}
     assert set(rows) == {"monthly", "census", "annual"}
     assert rows["census"].distinct_states is None and rows["census"].min_score is not None
+
+
+def test_drug_labels_pass_unknown_values_through(spark):
+    df = spark.createDataFrame([("Heroin (T40.1)",), ("Something else",), (None,)], "indicator string")
+    got = [r[0] for r in df.select(MO.drug_label()).collect()]
+    assert got == ["Heroin", "Something else", None]
+
+
+def test_monthly_csv_export_reads_like_the_table(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+    from surgecast.sources.payloads import MONTHLY_CSV_COLUMNS, read_monthly_csv
+    from surgecast.sources.tables import read_table
+    raw = read_table(spark, small_dir, "mortality_monthly")
+    export = raw.select(*[F.col(name).alias(header) for header, name in MONTHLY_CSV_COLUMNS.items()])
+    export.write.mode("overwrite").option("header", True).csv(f"{scratch_dir}/monthly_csv")
+    back = read_monthly_csv(spark, f"{scratch_dir}/monthly_csv")
+    # CSV cannot tell an empty field from a missing one, so compare with both as null.
+    def blank_as_null(df):
+        return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in df.columns])
+    a = MO.clean_monthly(blank_as_null(raw))
+    b = MO.clean_monthly(blank_as_null(back))
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
