@@ -49,7 +49,7 @@ def _labelled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells with EMS rolling features and reference labels (only what these queries need)."""
     parts = grid_parts(spark, data_dir)
     cells = parts.cells.select(*G.CELL, "ems_dispatch_count", "ed_admission_count")
-    cells = TF.temporal_features(cells, signals=[("ems_dispatch_count", "ems_dispatch")])
+    cells = TF.temporal_features(cells, signals=[("ems_dispatch_count", "ems_dispatch")]).checkpoint()
     return L.surge_labels(cells, mode="reference")
 
 
@@ -91,8 +91,10 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baseline_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored cells, materialised once: the exact metrics run several jobs over them."""
     df = _labelled_cells(spark, data_dir)
-    return df.select(*G.CELL, F.col(PRIMARY_LABEL).alias("y_true"), F.col("ems_dispatch_rolling_1w").alias("y_pred"))
+    return df.select(*G.CELL, F.col(PRIMARY_LABEL).alias("y_true"),
+                     F.col("ems_dispatch_rolling_1w").alias("y_pred")).checkpoint()
 
 
 def baseline_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,20 +167,32 @@ def _input_fingerprint(spark: SparkSession, data_dir: str, extra: dict) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def prepare_training(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                      test_share: float = 0.2) -> TrainingData:
-    """Build, label, split and write the design matrix; return it read back from storage."""
+    """The labelled, split design matrix, written once per input snapshot and settings.
+
+    It is stored under the output root keyed by a fingerprint of the inputs, so every
+    modelling query on the same inputs reads the same table (and the same models).
+    """
     run_dir = run_dir or new_run_dir(spark, "risk_model")
-    parts = grid_parts(spark, data_dir)
-    cells_path = write_parquet(parts.cells, join_path(run_dir, "cells"))
-    matrix = feature_matrix(parts, cells=spark.read.parquet(cells_path))
-    features = MD.select_features(matrix)
-    design = MD.design_matrix(split_cells(matrix, test_share), features, keep=("split",))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path = write_parquet(design.repartition(n), join_path(run_dir, "labelled_grid"))
-    fp = _input_fingerprint(spark, data_dir, {"test_share": test_share, "features": features,
-                                              "params": MD.BoostingParams().as_dict()})
-    return TrainingData(spark.read.parquet(path), features, run_dir, fp)
+    fp = _input_fingerprint(spark, data_dir, {"test_share": test_share, "params": MD.BoostingParams().as_dict()})
+    shared = join_path(output_root(spark), "training", fp)
+    path = join_path(shared, "labelled_grid")
+    if not _exists(spark, join_path(path, "_SUCCESS")):
+        parts = grid_parts(spark, data_dir)
+        cells_path = write_parquet(parts.cells, join_path(shared, "cells"))
+        matrix = feature_matrix(parts, cells=spark.read.parquet(cells_path))
+        design = MD.design_matrix(split_cells(matrix, test_share), MD.select_features(matrix), keep=("split",))
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        write_parquet(design.repartition(n), path)
+    frame = spark.read.parquet(path)
+    return TrainingData(frame, MD.select_features(frame), run_dir, fp)
 
 
 def _model_path(spark: SparkSession, td: TrainingData, name: str) -> str:

@@ -172,7 +172,9 @@ def morans_i_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labels(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     parts = grid_parts(spark, data_dir)
-    cells = parts.cells.select(*G.CELL, "ems_dispatch_count", "ed_admission_count")
+    # Two jobs read the cells (grid-wide statistics, then the labels): materialise them
+    # once in the checkpoint folder instead of deduplicating the feeds twice.
+    cells = parts.cells.select(*G.CELL, "ems_dispatch_count", "ed_admission_count").checkpoint()
     return L.surge_labels(cells, mode=mode).select(*G.CELL, *L.label_columns())
 
 
