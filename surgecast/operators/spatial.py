@@ -56,14 +56,17 @@ def neighbor_sums(cells: DataFrame, edges: DataFrame, value_cols: list[str]) ->
             .agg(*[F.sum(c).alias(f"_nbr_{c}") for c in value_cols]))
 
 
-def neighbor_features(cells: DataFrame, edges: DataFrame) -> DataFrame:
+def neighbor_features(cells: DataFrame, edges: DataFrame, sparse: DataFrame | None = None) -> DataFrame:
     """Adds neighbor_ems_avg, neighbor_seizure_total and seizure_vulnerability_interaction.
 
     neighbor_ems_avg divides by the zip's neighbour count, so a neighbour without
-    events counts as 0; a zip without neighbours gets 0.
+    events counts as 0; a zip without neighbours gets 0. ``sparse`` (per-cell
+    aggregates of cells with events, before densifying) is the cheaper source of
+    neighbour counts when given; edges only name monitored zips, so other zips drop out.
     """
     n = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sums = neighbor_sums(cells, edges, ["ems_dispatch_count", "dea_seizure_count"]).repartition(n, "zip_code")
+    source = sparse if sparse is not None else cells
+    sums = neighbor_sums(source, edges, ["ems_dispatch_count", "dea_seizure_count"]).repartition(n, "zip_code")
     degree = edges.groupBy("zip_code").agg(F.count(F.lit(1)).alias("_degree"))
     out = cells.join(sums, ["zip_code", "window_start"], "left").join(degree, "zip_code", "left")
     ems_sum = F.coalesce(F.col("_nbr_ems_dispatch_count"), F.lit(0))

@@ -153,7 +153,7 @@ def neighbor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbour EMS mean, neighbour seizure total and seizure x vulnerability per cell."""
     parts = grid_parts(spark, data_dir)
     edges = S.neighbor_edges(parts.zips)
-    out = S.neighbor_features(parts.cells, edges)
+    out = S.neighbor_features(parts.cells, edges, parts.sparse)
     return out.select(*G.CELL, "neighbor_ems_avg", "neighbor_seizure_total", "seizure_vulnerability_interaction")
 
 
@@ -199,7 +199,7 @@ def feature_matrix(parts: GridParts, label_mode: str = "reference", naloxone_typ
     df = TF.temporal_features(df)
     df = TF.velocity_zscore(df)
     df = TF.calendar_features(df)
-    df = S.neighbor_features(df, S.neighbor_edges(parts.zips))
+    df = S.neighbor_features(df, S.neighbor_edges(parts.zips), parts.sparse)
     return L.surge_labels(df, mode=label_mode)
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 # try_* functions so ANSI mode can stay on.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Joins keyed by (zip_code, window_start) may reuse a partitioning by zip_code alone,
+    # so the grid, its joins and the per-zip windows share one shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,7 +26,7 @@ OUTPUT_ROOT_CONF = "spark.surgecast.output.root"
 def build_session(master: str = "local[*]", app_name: str = "surgecast", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in {**SESSION_DEFAULTS, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -36,6 +39,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     checkpoint_dir(spark)
     return spark
 
