@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -167,10 +168,20 @@ def _input_fingerprint(spark: SparkSession, data_dir: str, extra: dict) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _completed(spark: SparkSession, pattern: str) -> str | None:
+    """The first path matching ``pattern`` (a glob ending in a success marker), without the marker."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p)
+    if not found:
+        return None
+    paths = sorted(str(f.getPath().toString()) for f in found)
+    return paths[0]
+
+
+def _attempt() -> str:
+    return f"attempt-{uuid.uuid4().hex[:12]}"
 
 
 def prepare_training(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -179,23 +190,27 @@ def prepare_training(spark: SparkSession, data_dir: str, run_dir: str | None = N
 
     It is stored under the output root keyed by a fingerprint of the inputs, so every
     modelling query on the same inputs reads the same table (and the same models).
+    Each build writes a fresh attempt folder; readers take a completed one.
     """
     run_dir = run_dir or new_run_dir(spark, "risk_model")
     fp = _input_fingerprint(spark, data_dir, {"test_share": test_share, "params": MD.BoostingParams().as_dict()})
     shared = join_path(output_root(spark), "training", fp)
-    path = join_path(shared, "labelled_grid")
-    if not _exists(spark, join_path(path, "_SUCCESS")):
+    done = _completed(spark, join_path(shared, "attempt-*", "labelled_grid", "_SUCCESS"))
+    if done is None:
+        attempt = join_path(shared, _attempt())
         parts = grid_parts(spark, data_dir)
-        cells_path = write_parquet(parts.cells, join_path(shared, "cells"))
+        cells_path = write_parquet(parts.cells, join_path(attempt, "cells"))
         matrix = feature_matrix(parts, cells=spark.read.parquet(cells_path))
         design = MD.design_matrix(split_cells(matrix, test_share), MD.select_features(matrix), keep=("split",))
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        write_parquet(design.repartition(n), path)
-    frame = spark.read.parquet(path)
+        done = write_parquet(design.repartition(n), join_path(attempt, "labelled_grid"))
+    else:
+        done = done.rsplit("/", 1)[0]
+    frame = spark.read.parquet(done)
     return TrainingData(frame, MD.select_features(frame), run_dir, fp)
 
 
-def _model_path(spark: SparkSession, td: TrainingData, name: str) -> str:
+def _model_root(spark: SparkSession, td: TrainingData, name: str) -> str:
     return join_path(output_root(spark), "models", td.fingerprint, name)
 
 
@@ -204,16 +219,16 @@ def model_for(spark: SparkSession, td: TrainingData, label: str, features: list[
     """Load the model stored for these inputs and settings, or fit and store it."""
     features = features or td.features
     name = name or label
-    path = _model_path(spark, td, name)
+    root = _model_root(spark, td, name)
     with _LOCKS_GUARD:
-        lock = _FIT_LOCKS.setdefault(path, threading.Lock())
+        lock = _FIT_LOCKS.setdefault(root, threading.Lock())
     with lock:  # concurrent requests for one model fit it once
-        try:
-            return PipelineModel.load(path)
-        except Exception:
-            model = MD.fit_boosted_trees(train if train is not None else td.train, features, label)
-            model.write().overwrite().save(path)
-            return model
+        marker = _completed(spark, join_path(root, "attempt-*", "metadata", "_SUCCESS"))
+        if marker is not None:
+            return PipelineModel.load(marker.rsplit("/", 2)[0])
+        model = MD.fit_boosted_trees(train if train is not None else td.train, features, label)
+        model.write().save(join_path(root, _attempt()))
+        return model
 
 
 def _parallel(fns) -> list:
