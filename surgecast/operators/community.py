@@ -89,8 +89,9 @@ def score_histogram(census: DataFrame, bins: int = 50) -> DataFrame:
     The bin edges come from a scalar subquery; bins are generated, not collected.
     """
     scores = census.where(F.col("vulnerability_score").isNotNull()).select("vulnerability_score")
-    lo = scores.select(F.min("vulnerability_score")).scalar()
-    hi = scores.select(F.max("vulnerability_score")).scalar()
+    bounds = scores.select(F.struct(F.min("vulnerability_score").alias("lo"),
+                                    F.max("vulnerability_score").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = (hi - lo) / F.lit(float(bins))
     idx = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.floor((F.col("vulnerability_score") - lo) / width) + 1, F.lit(bins)))
@@ -128,8 +129,10 @@ def zip_risk_profile(census: DataFrame) -> DataFrame:
     cum = per_score.select("vulnerability_score",
                            F.sum("_c").over(Window.orderBy("vulnerability_score")
                                             .rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_le"))
-    medians = {c: census.select(F.median(c)).scalar() for c in
-               ("poverty_rate", "unemployment_rate", "uninsured_pct", "median_household_income")}
+    compared = ("poverty_rate", "unemployment_rate", "uninsured_pct", "median_household_income")
+    # Exact medians in one pass; the census has one row per zip code, so it stays small.
+    all_medians = census.select(F.struct(*[F.median(c).alias(c) for c in compared])).scalar()
+    medians = {c: all_medians.getField(c) for c in compared}
 
     def side(c: str) -> Column:
         return F.when(F.col(c) > medians[c], "Above").otherwise("Below")

@@ -117,3 +117,24 @@ def overall_completeness(metrics: DataFrame) -> DataFrame:
         "completeness",
         (F.col("total_valid") / F.greatest(F.col("total_received"), F.lit(1))).cast("double"),
     )
+
+
+def arrival_latency(valid: DataFrame, source: str, late_hours: int = 6) -> DataFrame:
+    """Arrival delay of valid distinct rows of one feed (received_at minus event time).
+
+    One row: rows, late (more than ``late_hours`` after the event), very late (more than
+    48 hours), early (received before the event, i.e. clock skew), and approximate
+    median and 95th percentile delays in minutes.
+    """
+    delay_min = (F.unix_micros("received_at") - F.unix_micros("timestamp")) / F.lit(60_000_000.0)
+    d = valid.select(delay_min.alias("delay"))
+    q = F.percentile_approx("delay", [0.5, 0.95], 10000)
+    return d.agg(
+        F.lit(source).alias("source"),
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("delay") > late_hours * 60).cast("bigint").alias("late"),
+        F.count_if(F.col("delay") > 48 * 60).cast("bigint").alias("very_late"),
+        F.count_if(F.col("delay") < 0).cast("bigint").alias("early"),
+        q.alias("_q"),
+    ).select("source", "rows", "late", "very_late", "early",
+             F.col("_q")[0].alias("median_delay_min"), F.col("_q")[1].alias("p95_delay_min"))

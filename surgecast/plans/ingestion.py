@@ -74,6 +74,18 @@ def ingestion_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.overall_completeness(_metrics(judged_feeds(spark, data_dir)))
 
 
+def feed_latency_report(spark: SparkSession, data_dir: str, late_hours: int = 6) -> DataFrame:
+    """Per feed: how late valid events arrive after their event time.
+
+    Late rows land in cells whose windows were already aggregated (and in streams past
+    a watermark), so this report sizes the watermark delay and the backfill a
+    deployment needs. Counted over distinct valid rows with a receive time.
+    """
+    feeds = load_feeds(spark, data_dir).by_source()
+    parts = [I.arrival_latency(I.valid_distinct(feeds[f.source], f), f.source, late_hours) for f in FEEDS]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, data_dir, "feed_messages")

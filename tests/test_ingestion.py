@@ -120,3 +120,15 @@ def test_batch_outputs_written_with_schema(spark, small_dir, scratch_dir):
     assert "processed_at" in metrics.columns
     bad = metrics.where(F.col("total_received") != F.col("valid") + F.col("dead_letter") + F.col("duplicates"))
     assert bad.count() == 0
+
+
+def test_feed_latency_report(spark):
+    from surgecast.plans.ingestion import I as ingest_ops  # the operators module used by the plan
+    t = T0
+    rows = [(t, "1", "x", True, "fatal", None, t + dt.timedelta(minutes=5)),
+            (t, "2", "x", True, "fatal", None, t + dt.timedelta(hours=7)),
+            (t, "3", "x", True, "fatal", None, t + dt.timedelta(days=3)),
+            (t, "4", "x", True, "fatal", None, t - dt.timedelta(minutes=3))]
+    valid = ingest_ops.valid_distinct(spark.createDataFrame(rows, EMS_RUNS), FEED_BY_SOURCE["EMS"])
+    r = ingest_ops.arrival_latency(valid, "EMS").first()
+    assert (r.rows, r.late, r.very_late, r.early) == (4, 2, 1, 1)
