@@ -7,7 +7,7 @@ strict comparison against the threshold does not depend on summation order.
 
 Two horizon modes:
 
-* ``reference`` -- the sum of rows max(1, t-h+2) .. t+1 of the zip (one row
+* ``lookback`` -- the sum of rows max(1, t-h+2) .. t+1 of the zip (one row
   ahead, the current row and h-2 behind; it mostly looks back);
 * ``forward`` -- the sum of the next h rows t+1 .. t+h, null when fewer remain.
 """
@@ -60,15 +60,15 @@ def global_signal_stats(cells: DataFrame) -> GlobalSignalStats:
     return GlobalSignalStats(int(row["n"]), int(row["s1"] or 0), int(row["s2"] or 0))
 
 
-def surge_labels(cells: DataFrame, mode: str = "reference", horizons=HORIZONS,
+def surge_labels(cells: DataFrame, mode: str = "lookback", horizons=HORIZONS,
                  stats: GlobalSignalStats | None = None, causal: bool = False) -> DataFrame:
     """Adds one 0/1 target per horizon to a dense, zero-filled cell grid.
 
     ``causal`` replaces the warm-up fallback (statistics of the whole grid, which
     include future cells) with the zip's own rows so far.
     """
-    if mode not in ("reference", "forward"):
-        raise ValueError("mode must be 'reference' or 'forward'")
+    if mode not in ("lookback", "forward"):
+        raise ValueError("mode must be 'lookback' or 'forward'")
     stats = stats or global_signal_stats(cells)
     w = zip_window()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -99,7 +99,7 @@ def surge_labels(cells: DataFrame, mode: str = "reference", horizons=HORIZONS,
     df = df.withColumn("_sd", sd)
     targets = {}
     for h, name in horizons:
-        if mode == "reference":
+        if mode == "lookback":
             upper = F.coalesce(F.lead("_d", 1).over(w), F.col("_d"))
             lower = F.coalesce(F.lag("_d", h - 1).over(w), F.lit(0))
             total2 = upper - lower

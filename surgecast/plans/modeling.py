@@ -47,11 +47,11 @@ _LOCKS_GUARD = threading.Lock()
 # ---- light queries: split, labels, weights, baseline score ---------------------------
 
 def _labelled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells with EMS rolling features and reference labels (only what these queries need)."""
+    """Cells with EMS rolling features and look-back labels (only what these queries need)."""
     parts = grid_parts(spark, data_dir)
     cells = parts.cells.select(*G.CELL, "ems_dispatch_count", "ed_admission_count")
     cells = TF.temporal_features(cells, signals=[("ems_dispatch_count", "ems_dispatch")]).checkpoint()
-    return L.surge_labels(cells, mode="reference")
+    return L.surge_labels(cells, mode="lookback")
 
 
 def temporal_split(spark: SparkSession, data_dir: str, test_share: float = 0.2) -> DataFrame:

@@ -178,9 +178,9 @@ def _labels(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     return L.surge_labels(cells, mode=mode).select(*G.CELL, *L.label_columns())
 
 
-def surge_labels_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_labels_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """24/48/72-hour surge labels with the mostly backward-looking horizon sum."""
-    return _labels(spark, data_dir, "reference")
+    return _labels(spark, data_dir, "lookback")
 
 
 def surge_labels_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def surge_labels_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labels(spark, data_dir, "forward")
 
 
-def feature_matrix(parts: GridParts, label_mode: str = "reference", naloxone_types: list[str] | None = None,
+def feature_matrix(parts: GridParts, label_mode: str = "lookback", naloxone_types: list[str] | None = None,
                    cells: DataFrame | None = None) -> DataFrame:
     """The full feature grid: base, event, per-type, temporal, z-score, calendar, spatial, labels."""
     spark = parts.zips.sparkSession
@@ -204,7 +204,7 @@ def feature_matrix(parts: GridParts, label_mode: str = "reference", naloxone_typ
 
 
 def feature_matrix_build(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         label_mode: str = "reference") -> DataFrame:
+                         label_mode: str = "lookback") -> DataFrame:
     """Fuse feeds and zips into the labelled feature grid and write it.
 
     The zero-filled cell grid is written once and read back, cutting the lineage

@@ -209,7 +209,7 @@ b AS (SELECT r.*, c1 - x0 AS dd,
 """]
     targets = []
     for h, name in ((4, "target_24h"), (8, "target_48h"), (12, "target_72h")):
-        if mode == "reference":
+        if mode == "lookback":
             total = (f"(coalesce(lead(dd, 1) OVER (PARTITION BY zip_code ORDER BY w), dd) "
                      f"- coalesce(lag(dd, {h - 1}) OVER (PARTITION BY zip_code ORDER BY w), 0))")
         else:
@@ -221,5 +221,5 @@ b AS (SELECT r.*, c1 - x0 AS dd,
     return "".join(parts)
 
 
-SURGE_LABELS_REFERENCE = _labels("reference")
+SURGE_LABELS_LOOKBACK = _labels("lookback")
 SURGE_LABELS_FORWARD = _labels("forward")

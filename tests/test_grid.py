@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import compare
+from sql_check import compare
 from surgecast.operators import grid as G
 from surgecast.operators import labels as L
 from surgecast.operators import spatial as S
@@ -64,20 +64,20 @@ def _label_cells(spark, signal):
                                        "ed_admission_count bigint")
 
 
-def test_horizon_sums_reference_and_forward(spark):
+def test_horizon_sums_lookback_and_forward(spark):
     cells = _label_cells(spark, [1, 2, 4, 8, 16, 32, 64])
     # With a zero threshold floor, target = (sum > threshold); check the sums through a huge/low threshold.
-    ref = L.surge_labels(cells, "reference", horizons=((4, "t"),))
+    ref = L.surge_labels(cells, "lookback", horizons=((4, "t"),))
     fwd = L.surge_labels(cells, "forward", horizons=((4, "t"),))
     assert ref.count() == 7
     assert [r.t for r in fwd.orderBy("window_start").collect()][-4:] == [None] * 4
 
 
-def test_reference_labels_follow_the_coded_window(spark):
+def test_lookback_labels_follow_the_coded_window(spark):
     # s = 1, 2, 4, 8, 16, 32, 64 and h = 4 give window sums 2, 6, 14, 30, 60, 120, 112.
     cells = _label_cells(spark, [1, 2, 4, 8, 16, 32, 64])
     stats = L.global_signal_stats(cells)
-    out = L.surge_labels(cells, "reference", horizons=((4, "t"),), stats=stats).orderBy("window_start").collect()
+    out = L.surge_labels(cells, "lookback", horizons=((4, "t"),), stats=stats).orderBy("window_start").collect()
     sums = [2, 6, 14, 30, 60, 120, 112]
     xs = [1, 2, 4, 8, 16, 32, 64]
     for i, row in enumerate(out):
@@ -138,7 +138,7 @@ def test_neighbor_edges_equal_brute_force(spark, small_dir):
 
 GRID_QUERIES = ["time_spine", "base_grid", "cell_event_features", "temporal_features", "velocity_zscore",
                 "calendar_features", "cyclical_time_features", "fastest_rising_zips", "neighbor_edges",
-                "neighbor_features", "morans_i_by_window", "surge_labels_reference", "surge_labels_forward"]
+                "neighbor_features", "morans_i_by_window", "surge_labels_lookback", "surge_labels_forward"]
 
 
 @pytest.mark.parametrize("name", GRID_QUERIES)
@@ -148,7 +148,7 @@ def test_grid_queries_match_sql(spark, small_dir, name):
     assert ok, msg
 
 
-@pytest.mark.parametrize("name", ["cell_event_features", "surge_labels_reference", "fastest_rising_zips"])
+@pytest.mark.parametrize("name", ["cell_event_features", "surge_labels_lookback", "fastest_rising_zips"])
 def test_grid_queries_match_sql_on_odd_rows(spark, odd_dir, name):
     ok, msg = compare(getattr(surveillance, name)(spark, odd_dir), getattr(surveillance_sql, name.upper()),
                       odd_dir, rel=1e-7, abs_=1e-7)
@@ -169,10 +169,10 @@ def test_naloxone_pivot_counts_sum_to_distributions(spark, small_dir):
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
-    a = surveillance.surge_labels_reference(spark, small_dir)
+    a = surveillance.surge_labels_lookback(spark, small_dir)
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        b = surveillance.surge_labels_reference(spark, small_dir)
+        b = surveillance.surge_labels_lookback(spark, small_dir)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import compare
+from sql_check import compare
 from surgecast.operators import ingest as I
 from surgecast.operators import messages as M
 from surgecast.plans import ingestion, ingestion_sql

@@ -14,7 +14,7 @@ def test_neighbor_join_has_no_cartesian_product(spark, small_dir):
 
 
 def test_grid_features_stay_in_the_jvm(spark, small_dir):
-    for name in ("cell_event_features", "temporal_features", "surge_labels_reference", "neighbor_features"):
+    for name in ("cell_event_features", "temporal_features", "surge_labels_lookback", "neighbor_features"):
         plan = _plan(getattr(surveillance, name)(spark, small_dir))
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan

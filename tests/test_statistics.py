@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from oracle import compare
+from sql_check import compare
 from surgecast.operators import annual as AN
 from surgecast.operators import community as CO
 from surgecast.operators import mortality as MO
