@@ -115,11 +115,8 @@ def fastest_rising_zips(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     """
     feeds = load_feeds(spark, data_dir)
     zips = load_zips(spark, data_dir)
-    spine = G.spine_bounds(feeds, WIDTH_HOURS)
     schema = ("rank int, zip_code string, window_start timestamp, ems_dispatch_velocity double, "
               "ems_dispatch_count bigint, ems_dispatch_rolling_1w double, ems_dispatch_rolling_4w double")
-    if spine.n_windows == 0:
-        return spark.createDataFrame([], schema)
     ems_contract = FEED_BY_SOURCE["EMS"]
     latest_row = (feeds.ems.where(all_present(ems_contract.required))
                   .join(zips.select("zip_code"), "zip_code", "left_semi")
@@ -127,10 +124,19 @@ def fastest_rising_zips(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     if latest_row["w"] is None:
         return spark.createDataFrame([], schema)
     latest = int(latest_row["w"])
-    lo = max(spine.start_us, latest - (TF.LONG_FRAME - 1) * spine.step_us)
+    step = WIDTH_HOURS * 3_600_000_000
+    lo = latest - (TF.LONG_FRAME - 1) * step
+    # The grid starts at the first valid event of any feed. Only when no event precedes
+    # the trailing frame does that start matter; the probe is a filtered scan (row
+    # groups outside the range are skipped) that stops at the first match.
+    before = [df.where(all_present(FEED_BY_SOURCE[src].required)
+                       & (F.col("timestamp") < F.timestamp_micros(F.lit(lo + step)))).select("timestamp").limit(1)
+              for src, df in feeds.by_source().items()]
+    if all(len(b.take(1)) == 0 for b in before):
+        lo = G.spine_bounds(feeds, WIDTH_HOURS).start_us
     sub = G.Spine(lo, latest, WIDTH_HOURS)
     lo_ts = F.timestamp_micros(F.lit(lo))
-    hi_ts = F.timestamp_micros(F.lit(latest + spine.step_us))
+    hi_ts = F.timestamp_micros(F.lit(latest + step))
     recent = feeds.ems.where((F.col("timestamp") >= lo_ts) & (F.col("timestamp") < hi_ts))
     sparse = G.sparse_cell_features(
         G.Feeds(recent, _no_rows(feeds.ed), _no_rows(feeds.naloxone), _no_rows(feeds.dea)), WIDTH_HOURS)

@@ -176,3 +176,22 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_fastest_rising_zips_with_short_history(spark, tmp_path):
+    # A made-up two-day history: fewer windows than the 4-week frame.
+    start = dt.datetime(2024, 3, 1, 1, 0, tzinfo=UTC)
+    ems = [(start + dt.timedelta(hours=5 * i), f"6000{i % 3}", "opioid_overdose", i % 2 == 0, "survived",
+            float(i), start + dt.timedelta(hours=5 * i)) for i in range(12)]
+    zips = [(f"6000{i}", 41.0, -87.0 + 0.04 * i, 10.0, 5.0, 50000.0, 8.0, 1000, 0.2, False) for i in range(4)]
+    from surgecast.schemas import ZIP_PROFILES
+    spark.createDataFrame(ems, EMS_RUNS).write.parquet(str(tmp_path / "ems_runs.parquet"))
+    spark.createDataFrame([], ED_VISITS).write.parquet(str(tmp_path / "ed_visits.parquet"))
+    spark.createDataFrame([], NALOXONE_KITS).write.parquet(str(tmp_path / "naloxone_kits.parquet"))
+    seizures = [(start - dt.timedelta(hours=13), "60001", "Heroin", 1.0, None, start)]
+    spark.createDataFrame(seizures, DRUG_SEIZURES).write.parquet(str(tmp_path / "drug_seizures.parquet"))
+    spark.createDataFrame(zips, ZIP_PROFILES).write.parquet(str(tmp_path / "zip_profiles.parquet"))
+    d = str(tmp_path)
+    ok, msg = compare(surveillance.fastest_rising_zips(spark, d), surveillance_sql.FASTEST_RISING_ZIPS, d,
+                      rel=1e-9, abs_=1e-9)
+    assert ok, msg
