@@ -1,10 +1,12 @@
 """Restartable streaming validation of the raw JSON message topic.
 
-The *dedup* query keeps the first copy of each (source, payload) with a
-checkpointed ``dropDuplicates`` (no time limit, so a redelivery is recognised
-however late it arrives); each micro-batch judges its new distinct messages and
-writes typed valid rows per feed and rejects into folders keyed by batch id.
-The *arrivals* query counts every message per source and micro-batch.
+Messages are grouped by (source, payload) in a first-seen streaming aggregation
+(see ``firstseen``) whose checkpointed state has no time limit, so a redelivery is
+recognised however late it arrives; copies are combined before the shuffle. Each
+micro-batch judges the messages it sees for the first time (with the smallest
+msg_id and earliest receive time among the copies in that batch) and writes typed
+valid rows per feed, rejects and verdict counts into folders keyed by batch id.
+A second query keeps running totals of messages received per source.
 """
 
 from __future__ import annotations
@@ -18,21 +20,23 @@ from surgecast.operators import messages as M
 from surgecast.schemas import FEED_MESSAGES, FEEDS
 from surgecast.session import join_path
 from surgecast.streaming.feeds import _read_or_empty
+from surgecast.streaming import firstseen as FS
 from surgecast.streaming.sources import batch_path, read_stream
 
 REJECT_SCHEMA = "msg_id bigint, payload string, received_at timestamp, _error string, _source string"
 
 
-def _judge(batch: DataFrame) -> DataFrame:
-    return (batch.withColumn("_copies", F.lit(1))
-            .withColumn(M.VARIANT, F.try_parse_json("payload"))
+def _judge(new_messages: DataFrame) -> DataFrame:
+    return (new_messages.withColumn(M.VARIANT, F.try_parse_json("payload"))
             .withColumn("verdict", M.verdict()).drop(M.VARIANT))
 
 
 def _write_outputs(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = _judge(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        grouped = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            FS.check_batch_order(grouped, join_path(out_dir, "batch_ts"), batch_id)
+            judged = _judge(FS.new_keys(grouped)).persist(StorageLevel.MEMORY_AND_DISK)
             for f in FEEDS:
                 M.typed_rows(judged, f.source).write.mode("overwrite").parquet(
                     batch_path(join_path(out_dir, "valid", f.table), batch_id))
@@ -41,25 +45,29 @@ def _write_outputs(out_dir: str):
             (judged.groupBy("source").agg(F.count_if(F.col("verdict") == "OK").alias("valid"),
                                           F.count_if(F.col("verdict") != "OK").alias("dead_letter"))
              .write.mode("overwrite").parquet(batch_path(join_path(out_dir, "verdict_counts"), batch_id)))
-        finally:
             judged.unpersist()
+        finally:
+            grouped.unpersist()
     return write
 
 
-def _write_arrivals(out_dir: str):
+def _write_arrival_totals(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("source").agg(F.count(F.lit(1)).alias("received")).write.mode("overwrite").parquet(
-            batch_path(join_path(out_dir, "arrivals"), batch_id))
+        batch.write.mode("overwrite").parquet(batch_path(join_path(out_dir, "arrivals"), batch_id))
     return write
 
 
 def run_message_stream(spark: SparkSession, messages_path: str, out_dir: str, checkpoint_root: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start (or resume) the first-seen query and the running arrival counts."""
     stream = read_stream(spark, messages_path, FEED_MESSAGES, max_files_per_trigger)
-    dedup = stream.dropDuplicates(["source", "payload"])
+    grouped = FS.first_seen(stream, ["source", "payload"], F.min("msg_id").alias("msg_id"),
+                            F.min("received_at").alias("received_at"))
+    arrivals = stream.groupBy("source").agg(F.count(F.lit(1)).alias("received"))
     handles = []
-    for name, df, fn in (("dedup", dedup, _write_outputs(out_dir)), ("arrivals", stream, _write_arrivals(out_dir))):
-        writer = (df.writeStream.foreachBatch(fn).outputMode("append")
+    for name, df, fn, mode in (("dedup", grouped, _write_outputs(out_dir), "update"),
+                               ("arrivals", arrivals, _write_arrival_totals(out_dir), "complete")):
+        writer = (df.writeStream.foreachBatch(fn).outputMode(mode)
                   .option("checkpointLocation", join_path(checkpoint_root, name)))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         handles.append(writer.start())
@@ -68,10 +76,12 @@ def run_message_stream(spark: SparkSession, messages_path: str, out_dir: str, ch
 
 def message_stream_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per-source metrics (null source is its own group) over everything processed so far."""
-    arrivals = _read_or_empty(spark, join_path(out_dir, "arrivals"), "source string, received bigint")
+    arrivals = _read_or_empty(spark, join_path(out_dir, "arrivals"), "source string, received bigint, batch_id int",
+                              keep_batch_id=True)
     counts = _read_or_empty(spark, join_path(out_dir, "verdict_counts"),
                             "source string, valid bigint, dead_letter bigint")
-    received = arrivals.groupBy("source").agg(F.sum("received").alias("total_received"))
+    latest = arrivals.select(F.max("batch_id")).scalar()
+    received = arrivals.where(F.col("batch_id") == latest).select("source", F.col("received").alias("total_received"))
     judged = counts.groupBy("source").agg(F.sum("valid").alias("valid"), F.sum("dead_letter").alias("dead_letter"))
     m = received.join(judged, received["source"].eqNullSafe(judged["source"]), "left").select(
         received["source"], "total_received", "valid", "dead_letter")
@@ -83,7 +93,3 @@ def message_stream_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
                     (v / F.greatest(total, F.lit(1))).cast("double").alias("completeness"))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    return _read_or_empty(spark, path, schema)
-
-
