@@ -38,11 +38,6 @@ def plain_integer(c: str | Column) -> Column:
     return F.when(c.rlike(PLAIN_INTEGER_PATTERN), c.try_cast("bigint"))
 
 
-def nan_to_null(c: str | Column) -> Column:
-    c = col_(c)
-    return F.when(~F.isnan(c), c)
-
-
 def round_half_even(c: str | Column, digits: int) -> Column:
     """Round to ``digits`` decimals by scaling, rounding half to even, and unscaling."""
     scale = float(10 ** digits)

@@ -10,7 +10,6 @@ so the join and every later per-zip window share one partitioning.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +25,6 @@ FENTANYL_ICD10_CODES = ("T40.4X1A", "T40.3X1A")
 # Seizure drug_type pattern counted as fentanyl seizures (case-sensitive).
 FENTANYL_DRUG_PATTERN = "Fentanyl|Carfentanil"
 
-COUNT_COLUMNS = (
-    "ems_dispatch_count", "ems_fatal_count", "ed_admission_count", "ed_expired_count",
-    "ed_fentanyl_count", "naloxone_dist_count", "naloxone_units_total", "dea_seizure_count",
-    "dea_fentanyl_seizures",
-)
-MEAN_COLUMNS = (
-    "ems_naloxone_rate", "ems_avg_response_time", "ed_avg_los", "dea_total_grams", "dea_street_value",
-)
 EVENT_FEATURE_COLUMNS = (
     "ems_dispatch_count", "ems_naloxone_rate", "ems_fatal_count", "ems_avg_response_time",
     "ed_admission_count", "ed_expired_count", "ed_avg_los", "ed_fentanyl_count",
@@ -73,10 +64,6 @@ class Spine:
             return 0
         return (self.end_us - self.start_us) // self.step_us + 1
 
-    def start_datetime(self) -> datetime | None:
-        if self.start_us is None:
-            return None
-        return datetime.fromtimestamp(self.start_us / 1e6, tz=timezone.utc)
 
 
 def spine_bounds(feeds: Feeds, width_hours: int = 6) -> Spine:

@@ -104,8 +104,6 @@ def calendar_features(df: DataFrame, time_col: str = "window_start") -> DataFram
     })
 
 
-CALENDAR_COLUMNS = ("hour_of_day", "day_of_week", "is_weekend", "is_night", "month")
-
 
 def cyclical_time_features(df: DataFrame, time_col: str = "window_start") -> DataFrame:
     """Sine and cosine of hour of day (period 24) and weekday (period 7, Monday = 0)."""

@@ -18,7 +18,7 @@ from surgecast.operators import spatial as S
 from surgecast.operators import temporal as TF
 from surgecast.operators.ingest import all_present
 from surgecast.plans.inputs import load_feeds, load_zips
-from surgecast.schemas import FEED_BY_SOURCE, ZIP_ATTRIBUTES
+from surgecast.schemas import FEED_BY_SOURCE
 from surgecast.sources.sinks import write_parquet
 from surgecast.session import join_path, new_run_dir
 
@@ -224,7 +224,3 @@ def feature_matrix_build(spark: SparkSession, data_dir: str, out_dir: str | None
     matrix = feature_matrix(parts, label_mode=label_mode, cells=cells)
     path = write_parquet(matrix, join_path(out_dir, "feature_matrix"))
     return spark.read.parquet(path)
-
-
-def base_columns() -> list[str]:
-    return [*G.CELL, "window_end", *ZIP_ATTRIBUTES]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -88,12 +87,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def join_path(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can read local outputs."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

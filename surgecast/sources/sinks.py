@@ -14,11 +14,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
-def append_parquet(df: DataFrame, path: str) -> str:
-    df.write.mode("append").parquet(path)
-    return path
-
-
 def write_csv(df: DataFrame, path: str) -> str:
     """Overwrite ``path`` with ``df`` as CSV with a header (small report tables)."""
     df.write.mode("overwrite").option("header", True).csv(path)

@@ -222,3 +222,12 @@ def test_monthly_csv_export_reads_like_the_table(spark, small_dir, scratch_dir):
     a = MO.clean_monthly(blank_as_null(raw))
     b = MO.clean_monthly(blank_as_null(back))
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_missing_parquet_table_reads_as_typed_empty_frame(spark, tmp_path):
+    from surgecast.schemas import STATE_POPULATIONS
+    from surgecast.sources.tables import read_parquet
+    df = read_parquet(spark, str(tmp_path / "absent.parquet"), STATE_POPULATIONS, missing_ok=True)
+    assert df.count() == 0 and df.schema == STATE_POPULATIONS
+    with pytest.raises(Exception):
+        read_parquet(spark, str(tmp_path / "absent.parquet"), STATE_POPULATIONS)
