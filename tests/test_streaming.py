@@ -97,3 +97,11 @@ def test_stream_queries_on_tables(spark, small_dir):
     exact = streams.stream_cell_counts(spark, small_dir)
     assert wm.count() <= exact.count()
     assert wm.select(F.sum("ems_dispatch_count")).first()[0] <= exact.select(F.sum("ems_dispatch_count")).first()[0]
+
+
+def test_stream_cell_counts_match_sql(spark, small_dir):
+    from sql_check import compare
+    from surgecast.plans import ingestion_sql
+    ok, msg = compare(streams.stream_cell_counts(spark, small_dir), ingestion_sql.STREAM_CELL_COUNTS, small_dir,
+                      rel=1e-9, abs_=1e-9)
+    assert ok, msg
