@@ -6,6 +6,7 @@ and per-source metrics. Every output is written even when empty, with its schema
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -45,8 +46,11 @@ def ingest_feeds(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     judged = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in judged_feeds(spark, data_dir).items()}
     paths = {}
     try:
-        for f in FEEDS:
-            paths[f.table] = write_parquet(I.valid_rows(judged[f.source], f), join_path(out_dir, "valid", f.table))
+        # The four feeds are independent jobs; submitting them together keeps the cluster busy.
+        with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+            written = pool.map(lambda f: (f.table, write_parquet(I.valid_rows(judged[f.source], f),
+                                                                 join_path(out_dir, "valid", f.table))), FEEDS)
+            paths.update(dict(written))
         paths["dead_letters"] = write_parquet(_dead_letters(judged), join_path(out_dir, "dead_letters"))
         metrics = _metrics(judged).withColumn("processed_at", F.current_timestamp())
         paths["metrics"] = write_parquet(metrics.coalesce(1), join_path(out_dir, "ingestion_metrics"))
