@@ -224,3 +224,34 @@ def feature_matrix_build(spark: SparkSession, data_dir: str, out_dir: str | None
     matrix = feature_matrix(parts, label_mode=label_mode, cells=cells)
     path = write_parquet(matrix, join_path(out_dir, "feature_matrix"))
     return spark.read.parquet(path)
+
+
+def neighbor_surge_lift(spark: SparkSession, data_dir: str, label: str = "target_24h") -> DataFrame:
+    """Does a surge spread? Share of cells that surge when a neighbour surged in the
+    previous window, against the share when none did, and their ratio (lift).
+
+    Only surging cells travel across the edges (shifted one window later), so the
+    work follows the number of surges, not the grid.
+    """
+    parts = grid_parts(spark, data_dir)
+    cells = parts.cells.select(*G.CELL, "ems_dispatch_count", "ed_admission_count").checkpoint()
+    labelled = L.surge_labels(cells, mode="lookback").select(*G.CELL, F.col(label).alias("y"))
+    step = F.expr(f"INTERVAL {WIDTH_HOURS} HOURS")
+    surging = labelled.where(F.col("y") == 1).select(F.col("zip_code").alias("neighbor_zip"),
+                                                     (F.col("window_start") + step).alias("window_start"))
+    edges = S.neighbor_edges(parts.zips).select("zip_code", "neighbor_zip")
+    exposed = edges.join(surging, "neighbor_zip").select(*G.CELL).distinct().withColumn("_exposed", F.lit(True))
+    joined = labelled.join(exposed, list(G.CELL), "left")
+    flag = F.coalesce(F.col("_exposed"), F.lit(False))
+    agg = joined.agg(
+        F.count_if(flag).alias("exposed_cells"),
+        F.count_if(flag & (F.col("y") == 1)).alias("exposed_surges"),
+        F.count_if(~flag).alias("unexposed_cells"),
+        F.count_if(~flag & (F.col("y") == 1)).alias("unexposed_surges"))
+    p_exp = F.try_divide(F.col("exposed_surges").cast("double"), F.col("exposed_cells").cast("double"))
+    p_unexp = F.try_divide(F.col("unexposed_surges").cast("double"), F.col("unexposed_cells").cast("double"))
+    return agg.select(
+        F.col("exposed_cells").cast("bigint"), F.col("exposed_surges").cast("bigint"),
+        F.col("unexposed_cells").cast("bigint"), F.col("unexposed_surges").cast("bigint"),
+        p_exp.alias("surge_rate_after_neighbor_surge"), p_unexp.alias("surge_rate_otherwise"),
+        F.try_divide(p_exp, p_unexp).alias("lift"))

@@ -195,3 +195,18 @@ def test_fastest_rising_zips_with_short_history(spark, tmp_path):
     ok, msg = compare(surveillance.fastest_rising_zips(spark, d), surveillance_sql.FASTEST_RISING_ZIPS, d,
                       rel=1e-9, abs_=1e-9)
     assert ok, msg
+
+
+def test_neighbor_surge_lift_counts_every_cell(spark, small_dir):
+    row = surveillance.neighbor_surge_lift(spark, small_dir).first()
+    parts = surveillance.grid_parts(spark, small_dir)
+    assert row.exposed_cells + row.unexposed_cells == parts.zips.count() * parts.spine.n_windows
+    labels = surveillance.surge_labels_lookback(spark, small_dir)
+    assert row.exposed_surges + row.unexposed_surges == labels.where(F.col("target_24h") == 1).count()
+    brute_edges = {(r.zip_code, r.neighbor_zip) for r in surveillance.neighbor_edges(spark, small_dir).collect()}
+    lab = {(r.zip_code, r.window_start): r.target_24h for r in labels.collect()}
+    step = dt.timedelta(hours=6)
+    exposed = {(a, w) for (a, w) in lab
+               if any(lab.get((b, w - step)) == 1 for (x, b) in brute_edges if x == a)}
+    assert row.exposed_cells == len(exposed)
+    assert row.exposed_surges == sum(lab[c] for c in exposed)
