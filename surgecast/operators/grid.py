@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from surgecast.functions.columns import window_start
 from surgecast.operators.ingest import all_present, valid_distinct
 from surgecast.schemas import FEED_BY_SOURCE, ZIP_ATTRIBUTES
+from surgecast.session import shuffle_partitions
 
 CELL = ("zip_code", "window_start")
 
@@ -111,7 +112,7 @@ def base_grid(zips: DataFrame, spine: Spine, num_partitions: int | None = None)
         return zips.limit(0).select(
             "zip_code", F.lit(None).cast("timestamp").alias("window_start"),
             F.lit(None).cast("timestamp").alias("window_end"), *ZIP_ATTRIBUTES)
-    n = num_partitions or int(zips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or shuffle_partitions(zips.sparkSession)
     width = F.expr(f"INTERVAL {spine.width_hours} HOURS")
     parted = zips.select("zip_code", *ZIP_ATTRIBUTES).repartition(n, "zip_code")
     exploded = parted.select("zip_code", _window_seq(spine).alias("_us"), *ZIP_ATTRIBUTES)
@@ -196,7 +197,7 @@ def cell_event_features(grid: DataFrame, sparse: DataFrame, num_partitions: int
     The sparse side is repartitioned by ``zip_code`` to match the grid, so the
     join adds no shuffle of the dense grid. Events in zips outside the grid drop out.
     """
-    n = num_partitions or int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or shuffle_partitions(grid.sparkSession)
     sparse = sparse.repartition(n, "zip_code")
     joined = grid.join(sparse, list(CELL), "left")
     return zero_fill(joined)
@@ -216,7 +217,7 @@ def naloxone_type_pivot(grid: DataFrame, naloxone: DataFrame, types: list[str] |
     names = type_columns(types)
     counts = rows.groupBy(*CELL).pivot("distribution_type", types).count()
     renamed = counts.toDF(*CELL, *names)
-    n = int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(grid.sparkSession)
     joined = grid.select(*CELL).join(renamed.repartition(n, "zip_code"), list(CELL), "left")
     return joined.select(*CELL, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names])
 

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgecast.session import shuffle_partitions
+
 NEIGHBOR_RADIUS = 0.07  # degrees, treated as planar
 NOVEL_FEATURES = ("seizure_vulnerability_interaction", "neighbor_seizure_total", "neighbor_ems_avg")
 
@@ -64,7 +66,7 @@ def neighbor_features(cells: DataFrame, edges: DataFrame, sparse: DataFrame | No
     aggregates of cells with events, before densifying) is the cheaper source of
     neighbour counts when given; edges only name monitored zips, so other zips drop out.
     """
-    n = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(cells.sparkSession)
     source = sparse if sparse is not None else cells
     sums = neighbor_sums(source, edges, ["ems_dispatch_count", "dea_seizure_count"]).repartition(n, "zip_code")
     degree = edges.groupBy("zip_code").agg(F.count(F.lit(1)).alias("_degree"))

@@ -34,7 +34,7 @@ from surgecast.operators.spatial import NOVEL_FEATURES
 from surgecast.operators.split import temporal_split as split_cells
 from surgecast.plans.surveillance import feature_matrix, grid_parts
 from surgecast.schemas import FEEDS
-from surgecast.session import join_path, new_run_dir, output_root
+from surgecast.session import join_path, new_run_dir, output_root, shuffle_partitions
 from surgecast.sources.sinks import write_json, write_parquet
 from surgecast.sources.tables import table_path
 
@@ -202,7 +202,7 @@ def prepare_training(spark: SparkSession, data_dir: str, run_dir: str | None = N
         cells_path = write_parquet(parts.cells, join_path(attempt, "cells"))
         matrix = feature_matrix(parts, cells=spark.read.parquet(cells_path))
         design = MD.design_matrix(split_cells(matrix, test_share), MD.select_features(matrix), keep=("split",))
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = shuffle_partitions(spark)
         done = write_parquet(design.repartition(n), join_path(attempt, "labelled_grid"))
     else:
         done = done.rsplit("/", 1)[0]

@@ -20,7 +20,7 @@ from surgecast.operators.ingest import all_present
 from surgecast.plans.inputs import load_feeds, load_zips
 from surgecast.schemas import FEED_BY_SOURCE
 from surgecast.sources.sinks import write_parquet
-from surgecast.session import join_path, new_run_dir
+from surgecast.session import join_path, new_run_dir, shuffle_partitions
 
 WIDTH_HOURS = 6
 
@@ -200,7 +200,7 @@ def feature_matrix(parts: GridParts, label_mode: str = "lookback", naloxone_type
     spark = parts.zips.sparkSession
     cells = cells if cells is not None else parts.cells
     pivot = G.naloxone_type_pivot(parts.grid, parts.feeds.naloxone, types=naloxone_types, width_hours=WIDTH_HOURS)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(spark)
     df = cells.join(pivot.repartition(n, "zip_code"), list(G.CELL), "left")
     df = TF.temporal_features(df)
     df = TF.velocity_zscore(df)
