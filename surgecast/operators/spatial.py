@@ -87,11 +87,12 @@ def morans_i_by_window(windows: DataFrame, sparse_counts: DataFrame, zips: DataF
     With S = sum x, Q = sum x^2, D = sum deg_i x_i and P = sum over edges x_i x_j per
     window, N zips and W ordered pairs:
     I = (N^2 P - 2 N S D + W S^2) / (W (N Q - S^2)).
-    Only non-zero cells are aggregated, so the dense grid is never materialised.
+    Only non-zero cells are aggregated, so the dense grid is never materialised; N and W
+    are scalar subqueries, so the whole computation is one plan.
     ``sparse_counts`` holds (zip_code, window_start, value) for monitored zips.
     """
-    n_zips = zips.count()
-    n_pairs = edges.count()
+    n_zips = zips.select(F.count(F.lit(1)).cast("double")).scalar()
+    n_pairs = edges.select(F.count(F.lit(1)).cast("double")).scalar()
     x = sparse_counts.where(F.col(value_col) != 0).select("zip_code", "window_start", F.col(value_col).alias("x"))
     degree = edges.groupBy("zip_code").agg(F.count(F.lit(1)).alias("deg"))
     nbr = neighbor_sums(x, edges, ["x"])
@@ -103,8 +104,8 @@ def morans_i_by_window(windows: DataFrame, sparse_counts: DataFrame, zips: DataF
                        F.sum(F.col("x") * F.coalesce(F.col("_nbr_x"), F.lit(0))).alias("P")))
     joined = windows.select("window_start").join(per_window, "window_start", "left")
     s, q, d, p = (F.coalesce(F.col(c), F.lit(0)).cast("double") for c in ("S", "Q", "D", "P"))
-    nn, ww = F.lit(float(n_zips)), F.lit(float(n_pairs))
+    nn, ww = n_zips, n_pairs
     num = nn * nn * p - F.lit(2.0) * nn * s * d + ww * s * s
     den = ww * (nn * q - s * s)
-    valid = F.lit(n_pairs > 0) & (den != 0)
+    valid = (ww > 0) & (den != 0)
     return joined.select("window_start", F.when(valid, num / den).alias("morans_i"))
