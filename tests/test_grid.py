@@ -210,3 +210,15 @@ def test_neighbor_surge_lift_counts_every_cell(spark, small_dir):
                if any(lab.get((b, w - step)) == 1 for (x, b) in brute_edges if x == a)}
     assert row.exposed_cells == len(exposed)
     assert row.exposed_surges == sum(lab[c] for c in exposed)
+
+
+def test_feature_matrix_build_writes_the_full_grid(spark, small_dir, scratch_dir):
+    fm = surveillance.feature_matrix_build(spark, small_dir, scratch_dir)
+    parts = surveillance.grid_parts(spark, small_dir)
+    assert fm.count() == parts.zips.count() * parts.spine.n_windows
+    for c in ("ems_dispatch_rolling_4w", "naloxone_velocity_zscore", "hour_of_day", "neighbor_ems_avg",
+              "seizure_vulnerability_interaction", "target_24h", "target_48h", "target_72h"):
+        assert c in fm.columns
+    assert any(c.startswith("naloxone_") and c.endswith("_count") and c != "naloxone_dist_count" for c in fm.columns)
+    assert fm.where(F.col("target_72h").isNull() | F.col("ems_dispatch_count").isNull()).count() == 0
+    assert spark.read.parquet(f"{scratch_dir}/feature_matrix").count() == fm.count()
