@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,23 @@ def map_rows(df: DataFrame, fn: Callable[..., tuple], schema: str) -> DataFrame:
 
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
           "string": pa.string(), "binary": pa.binary()}
+
+
+# ASCII punctuation reads as white space where words are compared loosely.
+_PLAIN = bytes(32 if chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b in range(256))
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Words in lower case without ASCII punctuation, as UTF-8."""
+    return (text or "").lower().encode("utf-8").translate(_PLAIN).split()
+
+
+def hash_words(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def mix(h: np.ndarray) -> np.ndarray:
+    """Spread every bit of 64-bit values over all others."""
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

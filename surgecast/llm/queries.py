@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgecast.llm import quality, sharding, url_filter
+from surgecast.llm import bpe, decontamination, quality, sharding, url_filter
 from surgecast.sources.tables import read_table
 
 URL_RULES = (
@@ -34,3 +36,22 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return sharding.assign_shards(docs, ["doc_id", "text"], "text", SHARD_BYTES).drop("text")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text of every document.
+
+    ``vocabulary`` is a ``.tiktoken`` rank file, by default the multilingual one in the
+    folder that TOKENIZER_DIR names.
+    """
+    merges = bpe.Merges.load(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), merges)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that repeats a benchmark item, with the item and the share repeated."""
+    found = decontamination.find_contamination(read_table(spark, data_dir, "documents"),
+                                               read_table(spark, data_dir, "benchmark"))
+    return found.drop("row_key")
