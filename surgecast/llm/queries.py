@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgecast.llm import bpe, decontamination, quality, sharding, url_filter
+from surgecast.llm import bpe, decontamination, passage_dedup, quality, sharding, suffix_dedup, url_filter
 from surgecast.sources.tables import read_table
 
 URL_RULES = (
@@ -55,3 +55,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.find_contamination(read_table(spark, data_dir, "documents"),
                                                read_table(spark, data_dir, "benchmark"))
     return found.drop("row_key")
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    kept = passage_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    kept = suffix_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
