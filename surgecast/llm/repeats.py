@@ -120,8 +120,12 @@ def _repeated_anchors(texts: DataFrame, windows: Windows, width: int) -> Repeate
     return merge_sketches(texts.mapInArrow(run, "block long, cells binary"), width)
 
 
-def _candidates(rows: DataFrame, windows: Windows, repeated) -> DataFrame:
-    """Pieces with a possibly repeated anchor of (id, key, text); the content only for the first of a batch."""
+def _candidates(rows: DataFrame, windows: Windows, repeated, same_doc: bool) -> DataFrame:
+    """Pieces of (id, key, text) whose anchor may be repeated.
+
+    ``range`` holds the piece's windows, and ``again`` tells that the same text has the
+    piece before. ``content`` is given where the piece's smallest id in this batch has it.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         check = repeated.value
         for batch in batches:
@@ -134,78 +138,97 @@ def _candidates(rows: DataFrame, windows: Windows, repeated) -> DataFrame:
                 start, count, anchor = start[kept], count[kept], anchor[kept]
                 offsets = np.append(0, np.cumsum(lengths))
                 doc = np.searchsorted(offsets, start, "right") - 1
+                places = zip(start.tolist(), count.tolist(), strict=True)
                 if windows.words:  # a window is known by its hash
                     hashes = run_hashes(units, windows.size)
-                    content = [hashes[a:a + n].tobytes() for a, n in zip(start.tolist(), count.tolist(), strict=True)]
+                    contents += [hashes[a:a + n].tobytes() for a, n in places]
                 else:
                     data = b"".join(docs)
-                    content = [data[a:a + n + windows.size - 1] for a, n in zip(start.tolist(), count.tolist(), strict=True)]
-                found.append((ids[first + doc], keys[first + doc], start - offsets[doc], count, anchor.view(np.int64),
-                              hash_words(content).view(np.int64)))
-                contents += content
+                    contents += [data[a:a + n + windows.size - 1] for a, n in places]
+                found.append((first + doc, start - offsets[doc], count, anchor.view(np.int64)))
             if not contents:
                 continue
-            doc_id, key, start, count, anchor, piece = (np.concatenate(c) for c in zip(*found, strict=True))
-            order = np.lexsort((start, doc_id, piece, anchor))
-            same = np.append(False, (piece[order][1:] == piece[order][:-1]) & (anchor[order][1:] == anchor[order][:-1]))
-            shown = np.zeros(len(order), bool)
-            shown[order[~same]] = True
-            columns = [doc_id, key, start, count, anchor, piece]
-            content = [c if s else None for c, s in zip(contents, shown.tolist(), strict=True)]
+            row, start, count, anchor = (np.concatenate(c) for c in zip(*found, strict=True))
+            piece = hash_words(contents).view(np.int64)
+            order = np.lexsort((start, row, ids[row], piece, anchor))
+            row, start, count, anchor, piece = row[order], start[order], count[order], anchor[order], piece[order]
+            new = np.append(True, (piece[1:] != piece[:-1]) | (anchor[1:] != anchor[:-1]))
+            again = ~new & np.append(False, row[1:] == row[:-1]) & same_doc
+            shown = (ids[row] == ids[row][_heads(new)]) & ~again
+            content = [contents[k] if s else None for k, s in zip(order.tolist(), shown.tolist(), strict=True)]
+            columns = [ids[row], keys[row], start << 16 | count, anchor, piece, again]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(content, pa.binary())],
-                                             ["id", "key", "start", "n", "anchor", "piece", "content"])
+                                             ["id", "key", "range", "anchor", "piece", "again", "content"])
+
+    return rows.mapInArrow(run, "id long, key long, range long, anchor long, piece long, again boolean, content binary")
+
+
+def _heads(new: np.ndarray) -> np.ndarray:
+    """For each row of sorted groups the group's first row; ``new`` marks those."""
+    return np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
 
-    return rows.mapInArrow(run, "id long, key long, start long, n long, anchor long, piece long, content binary")
+
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by anchor, in tables of about SHARD_BYTES that never part an anchor."""
+    rest, size = [], 0
+    for batch in batches:
+        rest.append(batch)
+        size += batch.nbytes
+        if size >= SHARD_BYTES:
+            table = pa.Table.from_batches(rest)
+            anchor = table["anchor"].to_numpy()
+            end = int(np.searchsorted(anchor, anchor[-1]))
+            if end:
+                yield table[:end]
+                rest = table[end:].to_batches()
+            size = sum(b.nbytes for b in rest)
+    if rest:
+        yield pa.Table.from_batches(rest)
 
 
 def _earlier(pieces: DataFrame, match: Matcher, same_doc: bool) -> DataFrame:
-    """For each distinct piece its first place, and the ranges of its windows that occur before that place."""
-    def shard(rows: list[tuple]) -> pa.RecordBatch | None:
-        ids, starts, counts, anchors, names, contents = zip(*rows, strict=True)
-        counts = np.array(counts)
-        _, rank = np.unique(np.array(ids), return_inverse=True)
+    """The ranges (key, range) of windows that occur before the first place of their own piece."""
+    def shard(table: pa.Table) -> pa.RecordBatch | None:
+        anchor, piece, ids = (table[c].to_numpy() for c in ("anchor", "piece", "id"))
+        new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+        new = new_anchor | np.append(True, piece[1:] != piece[:-1])
+        groups = np.flatnonzero(new_anchor)
+        rivals = np.repeat(np.add.reduceat(new, groups, dtype=np.int64), np.diff(np.append(groups, len(new))))
+        # A piece without a rival has no window in common with others.
+        table = table.filter(pa.array((ids == ids[_heads(new)]) & (rivals > 1)))
+        if not len(table):
+            return None
+        ids, keys, ranges = (table[c].to_numpy() for c in ("id", "key", "range"))
+        counts = ranges & 0xFFFF
         offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        place = np.repeat(rank, counts) << 32
+        label = match(table["content"].to_pylist(), counts)
+        rank = np.repeat(np.unique(ids, return_inverse=True)[1], counts)
+        least = np.full(label.max() + 1, len(ids))
+        np.minimum.at(least, label, rank)
+        found = least[label] < rank
         if same_doc:
-            place = place | np.repeat(np.array(starts), counts) + offset
-        label = match(list(contents), counts)
-        first = np.full(label.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(first, label, place)
-        repeated = np.concatenate([[False], first[label] < place, [False]])
-        # A range ends with its piece.
-        head = np.append(offset == 0, True)
-        opens = np.flatnonzero(repeated[1:-1] & (~repeated[:-2] | head[:-1]))
-        closes = np.flatnonzero(repeated[1:-1] & (~repeated[2:] | head[1:]))
+            row = np.repeat(np.unique(keys, return_inverse=True)[1], counts)
+            start = np.repeat(ranges >> 16, counts) + offset
+            own = np.unique(label * len(keys) + row, return_inverse=True)[1]
+            least = np.full(own.max() + 1, np.iinfo(np.int64).max)
+            np.minimum.at(least, own, start)
+            found |= least[own] < start
+        # Unbroken ranges; each ends with its piece.
+        opens = np.flatnonzero(found & (np.append(True, ~found[:-1]) | (offset == 0)))
+        closes = np.flatnonzero(found & (np.append(~found[1:], True) | np.append(offset[1:] == 0, True)))
         owner = np.repeat(np.arange(len(counts)), counts)[opens]
-        if not len(opens):
-            return None
-        pick = lambda values: pa.array(np.array(values)[owner], pa.int64())
         return pa.RecordBatch.from_arrays(
-            [pick(anchors), pick(names), pick(ids), pick(starts), pa.array(offset[opens], pa.int64()),
-             pa.array(closes - opens + 1, pa.int64())], ["anchor", "piece", "first_id", "first_start", "from", "size"])
+            [pa.array(keys[owner]), pa.array((ranges[owner] >> 16) + offset[opens] << 16 | closes - opens + 1)],
+            ["key", "range"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready, size, group = [], 0, []  # group: the pieces of one anchor, the earliest place of each
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if group and group[-1][3] != row[3]:
-                    if len(group) > 1:  # a piece without a rival has no window in common with others
-                        ready += group
-                        size += sum(len(r[5]) for r in group)
-                    group = []
-                    if size >= SHARD_BYTES:
-                        if (found := shard(ready)) is not None:
-                            yield found
-                        ready, size = [], 0
-                if not group or group[-1][4] != row[4]:
-                    group.append(row)
-        ready += group if len(group) > 1 else []
-        if ready and (found := shard(ready)) is not None:
-            yield found
-
-    by_anchor = (pieces.where("content IS NOT NULL").select("id", "start", "n", "anchor", "piece", "content")
-                 .repartition("anchor").sortWithinPartitions("anchor", "piece", "id", "start"))
-    return by_anchor.mapInArrow(run, "anchor long, piece long, first_id long, first_start long, from long, size long")
+        for table in _whole_anchors(batches):
+            if (found := shard(table)) is not None:
+                yield found
+
+    by_anchor = (pieces.where("content IS NOT NULL").select("id", "key", "range", "anchor", "piece", "content")
+                 .repartition("anchor").sortWithinPartitions("anchor", "piece", "id"))
+    return by_anchor.mapInArrow(run, "key long, range long")
 
 
 def find_repeats(docs: DataFrame, windows: Windows, match: Matcher, id_col: str, text_col: str,
@@ -213,8 +236,8 @@ def find_repeats(docs: DataFrame, windows: Windows, match: Matcher, id_col: str,
     """The repeated windows of each document: ``key`` (of id and text) and ``ranges``.
 
     A range is ``start * 65536 + number`` of consecutive windows. A window is repeated if
-    it also starts in a document with a smaller id or, with ``same_doc``, earlier in a
-    document with the same id.
+    it also starts in a document with a smaller id or, with ``same_doc``, earlier in the
+    same text. Rows that share an id repeat nothing from each other.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
@@ -222,24 +245,16 @@ def find_repeats(docs: DataFrame, windows: Windows, match: Matcher, id_col: str,
     repeated = _repeated_anchors(docs.select(text_col), windows, width_log2(anchors))
     path = new_run_dir(spark, "repeated-passages")
     rows = docs.select(ordered_id(id_col), F.xxhash64(id_col, text_col), text_col)
-    _candidates(rows, windows, spark.sparkContext.broadcast(repeated)).write.parquet(path)
+    _candidates(rows, windows, spark.sparkContext.broadcast(repeated), same_doc).write.parquet(path)
     pieces = spark.read.parquet(path)
-    members = pieces.select("id", "key", "start", "n", "anchor", "piece")
-    # Later copies of a piece repeat it as a whole.
-    place = F.struct("id", "start") if same_doc else F.struct("id")
-    firsts = members.groupBy("anchor", "piece").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
-    at_first = F.col("id") == F.col("a.id")
-    if same_doc:
-        at_first &= F.col("start") == F.col("a.start")
-    later = members.join(firsts, ["anchor", "piece"]).where(~at_first).select("key", "start", "n")
-    own = _earlier(pieces, match, same_doc)
-    at_first = F.col("id") == F.col("first_id")
-    if same_doc:
-        at_first &= F.col("start") == F.col("first_start")
-    early = (members.join(own, ["anchor", "piece"]).where(at_first)
-             .select("key", (F.col("start") + F.col("from")).alias("start"), F.col("size").alias("n")))
-    return (later.unionByName(early).groupBy("key")
-            .agg(F.collect_set(F.col("start") * 65536 + F.col("n")).alias("ranges")))
+    # Where a larger id has a piece, it repeats the piece as a whole.
+    first = (pieces.groupBy("anchor", "piece").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+             .where("first_id < last_id").drop("last_id"))
+    later = (pieces.where("NOT again").select("id", "key", "range", "anchor", "piece")
+             .join(first, ["anchor", "piece"]).where("id > first_id").select("key", "range"))
+    again = pieces.where("again").select("key", "range")
+    return (later.unionByName(again).unionByName(_earlier(pieces, match, same_doc))
+            .groupBy("key").agg(F.collect_set("range").alias("ranges")))
 
 
 def covered_units(ranges: list[int] | None, size: int, n_units: int) -> np.ndarray:

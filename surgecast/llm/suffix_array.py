@@ -61,23 +61,32 @@ def _induce(text: np.ndarray, s_type: np.ndarray, lms: np.ndarray) -> np.ndarray
     ordered = [np.concatenate(x) for x in large]
     small: list[list[np.ndarray]] = [[] for _ in range(letters)]
     sweep(range(letters - 1, -1, -1), True, small, [x[::-1] for x in ordered])
-    small[0] = [np.array([len(text) - 1])]
+    small[0] = [np.array([len(text) - 1], np.int32)]
     return np.concatenate([part for l, s in zip(ordered, small, strict=True) for part in (l, np.concatenate(s)[::-1])])
 
 
 def _order_of_names(names: np.ndarray) -> np.ndarray:
-    """The suffixes of the text of names in order: ever longer prefixes are named by pairs of shorter ones."""
-    rank, width = names.astype(np.int64), 1
+    """The suffixes of the text of names in order.
+
+    Suffixes with equal prefixes share a rank, the first place of their group. Each round
+    compares prefixes twice as long, by the ranks of both halves, within the groups left.
+    """
+    n, width = len(names), 1
+    order = np.argsort(names)
+    key = names[order]
+    places = np.arange(n)
+    rank = np.full(n + 1, -1)  # beyond the end: the smallest
     while True:
-        following = np.append(rank[width:], np.full(min(width, len(rank)), -1)) + 1
-        key = rank * (len(rank) + 2) + following
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        new = np.cumsum(np.append(False, key[1:] != key[:-1]))
-        rank = np.empty_like(rank)
-        rank[order] = new
-        if new[-1] == len(rank) - 1:
+        first = np.append(True, key[1:] != key[:-1])
+        rank[order[places]] = np.maximum.accumulate(np.where(first, places, 0))
+        tied = ~(first & np.append(first[1:], True))
+        places = places[tied]
+        if not len(places):
             return order
+        group = order[places]
+        key = rank[group] << 32 | rank[np.minimum(group + width, n)] + 1
+        by_key = np.argsort(key)
+        order[places], key = group[by_key], key[by_key]
         width *= 2
 
 
@@ -87,7 +96,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         return np.arange(len(text))
     text = np.append(text.astype(np.int16) + 1, 0).astype(np.int16)
     s_type = _s_type(text)
-    lms = np.flatnonzero(s_type[1:] & ~s_type[:-1]) + 1
+    lms = (np.flatnonzero(s_type[1:] & ~s_type[:-1]) + 1).astype(np.int32)
     # Sort the LMS substrings (start to next start), then name them: equal ones get one name.
     found = _induce(text, s_type, lms)
     is_lms = np.zeros(len(text), bool)
@@ -110,12 +119,13 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 def permuted_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """For each start, the length of the common prefix with the suffix before it in ``order``, up to ``most``.
+    """For each start, the length of the common prefix with the start before it in ``order``, up to ``most``.
 
-    It is put together from powers of two, each compared by the hashes of all runs of that length.
+    ``order`` may leave starts out; they get 0. The length is put together from powers of
+    two, each compared by the hashes of all runs of that length.
     """
     n = len(text)
-    previous = np.full(n, -1)
+    previous = np.full(n, -1, np.int32)
     previous[order[1:]] = order[:-1]
     hashes = [(text.astype(np.uint64) + np.uint64(1)) * _MULTIPLIER]
     while 2 << len(hashes) - 1 <= most:
@@ -123,8 +133,8 @@ def permuted_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndar
         last = hashes[-1]
         h = last[:-width] * np.uint64(0xD6E8FEB86659FD93) + last[width:] if len(last) > width else last[:0]
         hashes.append(h ^ h >> np.uint64(32))
-    common = np.zeros(n, np.int64)
-    here = np.flatnonzero(previous >= 0)
+    common = np.zeros(n, np.int32)
+    here = np.flatnonzero(previous >= 0).astype(np.int32)
     for k in range(len(hashes) - 1, -1, -1):
         for _ in range(2 if k == len(hashes) - 1 else 1):
             a, b = here + common[here], previous[here] + common[here]

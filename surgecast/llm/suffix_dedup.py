@@ -23,11 +23,14 @@ def equal_strings(contents: list[bytes], counts: np.ndarray, size: int) -> np.nd
     lengths = counts + size  # each piece and a separator that occurs in no text
     text = np.frombuffer(b"\0".join([*contents, b""]), np.uint8).astype(np.int16) + 1
     text[np.cumsum(lengths) - 1] = 0
+    starts = np.repeat(np.cumsum(lengths) - lengths - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+    is_start = np.zeros(len(text), bool)
+    is_start[starts] = True
     order = suffix_array(text)
+    order = order[is_start[order]]
     label = np.empty(len(text), np.int64)
-    label[order] = np.cumsum(permuted_prefixes(text, order, size)[order] < size)
-    starts = np.repeat(np.cumsum(lengths) - lengths - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    return np.unique(label[starts], return_inverse=True)[1]
+    label[order] = np.cumsum(permuted_prefixes(text, order, size)[order] < size) - 1
+    return label[starts]
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -38,8 +41,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Strings are judged on the input, and never cross documents. Returns per row the id,
     ``n_bytes`` of the UTF-8 text, ``n_removed``, ``n_spans`` (unbroken runs removed) and
     ``kept``, the bytes left. A null text is empty. A null id counts as larger than all
-    others; rows with the same id are taken as the same document, so exact repeats of a
-    row stay equal and each keeps its text.
+    others. Rows with the same id remove nothing from each other, so repeated rows stay equal.
     """
     windows = Windows(size, max(1, size // 3), words=False)
     ranges = find_repeats(docs, windows, partial(equal_strings, size=size), id_col, text_col, same_doc=True)
