@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgecast.llm import bpe, decontamination, passage_dedup, quality, sharding, suffix_dedup, url_filter
+from surgecast.llm import bpe, decontamination, near_dedup, passage_dedup, quality, sharding, suffix_dedup, url_filter
 from surgecast.sources.tables import read_table
 
 URL_RULES = (
@@ -67,3 +67,8 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     """What is left of every document without strings of 100 bytes that occur earlier."""
     kept = suffix_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))

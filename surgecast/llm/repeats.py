@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.llm.common import hash_words, mix, ordered_id
-from surgecast.llm.sketch import RepeatedKeys, merge_sketches, partial_sketch, width_log2
+from surgecast.llm.sketch import FrequentKeys, merge_sketches, partial_sketch, width_log2
 from surgecast.session import new_run_dir
 
 CHUNK = 1 << 17  # units handled by one array operation, so that they stay in the cache
@@ -105,7 +105,7 @@ def _chunks(batch: pa.RecordBatch, column: int, windows: Windows) -> Iterator[tu
             first, docs, size = k + 1, [], 0
 
 
-def _repeated_anchors(texts: DataFrame, windows: Windows, width: int) -> RepeatedKeys:
+def _repeated_anchors(texts: DataFrame, windows: Windows, width: int) -> FrequentKeys:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             anchors = [_pieces(windows.hashes(docs), lengths, windows)[2] for _, docs, lengths in _chunks(batch, 0, windows)]

@@ -40,8 +40,8 @@ def partial_sketch(keys: np.ndarray, width: int) -> Iterator[tuple[int, bytes]]:
             yield row << 32 | block, part.tobytes()
 
 
-class RepeatedKeys:
-    """The merged sketch, as one bit for each cell that counted two keys or more."""
+class FrequentKeys:
+    """The merged sketch, as one bit for each cell that counted enough keys."""
 
     def __init__(self, width: int, blocks: Iterable[tuple[int, bytes]]):
         self.width = width
@@ -50,7 +50,7 @@ class RepeatedKeys:
             self._bits[block >> 32, block & 0xFFFFFFFF] = np.frombuffer(bits, np.uint8)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        """True for every key added twice or more, and for few others."""
+        """True for every key added often enough, and for few others."""
         found = np.ones(len(keys), bool)
         for row in range(ROWS):
             cells = _cells(keys, row, self.width)
@@ -58,8 +58,11 @@ class RepeatedKeys:
         return found
 
 
-def merge_sketches(parts: DataFrame, width: int) -> RepeatedKeys:
-    """Merge rows (block, cells) of all tasks. Counts only add up, so no repeated key is lost."""
+def merge_sketches(parts: DataFrame, width: int, least: int = 2) -> FrequentKeys:
+    """Merge rows (block, cells) of all tasks, for keys added ``least`` times, one or two.
+
+    Counts only add up, so no such key is lost.
+    """
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells: dict[int, list[bytes]] = {}
         for batch in batches:
@@ -67,10 +70,23 @@ def merge_sketches(parts: DataFrame, width: int) -> RepeatedKeys:
                 cells.setdefault(block, []).append(part)
         for block, found in cells.items():
             counts = np.bincount(np.frombuffer(b"".join(found), "<u2"), minlength=1 << BLOCK_LOG2)
-            if counts.max() > 1:
-                bits = np.packbits(counts > 1, bitorder="little").tobytes()
+            if counts.max() >= least:
+                bits = np.packbits(counts >= least, bitorder="little").tobytes()
                 yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([bits], pa.binary())],
                                                  ["block", "bits"])
 
     merged = parts.repartition(F.col("block")).mapInArrow(merge, "block long, bits binary").toArrow()
-    return RepeatedKeys(width, zip(merged["block"].to_pylist(), merged["bits"].to_pylist(), strict=True))
+    return FrequentKeys(width, zip(merged["block"].to_pylist(), merged["bits"].to_pylist(), strict=True))
+
+
+def sketch_keys(keys: DataFrame, width: int, least: int = 2) -> FrequentKeys:
+    """Count a frame's only column, a long or an array of longs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(0)
+            values = column.flatten() if pa.types.is_list(column.type) else column
+            parts = list(partial_sketch(np.array(values.to_numpy(zero_copy_only=False)).view(np.uint64), width))
+            yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in parts], pa.int64()),
+                                              pa.array([c for _, c in parts], pa.binary())], ["block", "cells"])
+
+    return merge_sketches(keys.mapInArrow(run, "block long, cells binary"), width, least)
