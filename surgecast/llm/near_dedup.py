@@ -6,9 +6,9 @@ bitmap in which each sample flips one bit. The number of bits in which two sketc
 differ tells how many samples do, precisely so where few do. Pairs that pass are
 compared on their full sets, so every link is exact.
 
-A band shared by many nodes never gives all their pairs. First each node is compared with
-the smallest node of its bands. Then only nodes still outside that one's component are
-compared with the band's nodes in other components.
+A band shared by many nodes doesn't give all their pairs. In a few turns, each node
+outside its band's largest component is compared with some leading nodes of the band only.
+What is still outside then is compared with the band's nodes in other components.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from surgecast.llm.sketch import sketch_keys, width_log2
 from surgecast.session import new_run_dir
 
 BANDS, BAND_ROWS = 32, 4  # a pair of similarity 0.75 shares no band once in 200,000 times
-SAMPLES = BANDS * BAND_ROWS
-SKETCH_LONGS = 8
+SAMPLES = 2 * BANDS * BAND_ROWS  # the odd sketch folds all, the bands take the first half
+SKETCH_LONGS = 16
+TURNS = (3, 8)  # leading nodes of a group in each turn
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _FACTORS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -51,7 +52,7 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """SKETCH_LONGS longs in which each sample has flipped one bit."""
-    bit = mix(samples.astype(np.uint64) + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))) >> np.uint64(55)
+    bit = mix(samples.astype(np.uint64) + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))) >> np.uint64(54)
     odd = np.bincount(bit.astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
@@ -78,7 +79,7 @@ def _signatures(rows: DataFrame, width: int) -> DataFrame:
                 samples = min_hashes(found)
                 nodes.append(xxhash.xxh3_128_digest(found.tobytes()))
                 keys = np.arange(BANDS, dtype=np.uint64)
-                for column in samples.reshape(BANDS, BAND_ROWS).T:
+                for column in samples[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).T:
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
                 bands.append(keys.view(np.int64))
                 odds.append(odd_sketch(samples))
@@ -115,7 +116,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_pct: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                    min_pct: int = 75, slack: float = 0.2) -> DataFrame:
+                    min_pct: int = 75, slack: float = 0.12) -> DataFrame:
     """Group documents linked by sets of ``width``-word shingles with a similarity of ``min_pct`` percent or more.
 
     Case (A-Z) doesn't matter. Returns per row the id, ``n_shingles``, ``component_id``
@@ -145,14 +146,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             bands = batch.column(3).flatten().to_numpy().view(np.uint64)
             found = np.flatnonzero(shared.value(bands))
-            columns = [batch.column(k).take(pa.array(found // BANDS)) for k in (0, 1, 2, 4)]
+            columns = [c.take(pa.array(found // BANDS)) for c in batch.columns]
             yield pa.RecordBatch.from_arrays([pa.array(bands[found].view(np.int64)), *columns],
-                                             ["band", "node", "key", "n", "odd"])
+                                             ["band", *batch.schema.names])
 
-    members = single.mapInArrow(shared_bands, "band long, node binary, key long, n long, odd array<long>")
+    members = single.mapInArrow(shared_bands, "band long, node binary, key long, n long, bands array<long>, odd array<long>")
     several = members.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     members = stored(members.join(several.select("band"), "band", "left_semi"), "members")
-    lead = members.groupBy("band").agg(F.min(F.struct("node", "n", "odd")).alias("lead"))
 
     # The sets of all nodes that share a band; a filter of fixed size spares shuffling the other texts.
     needed = members.select("key").distinct()
@@ -169,22 +169,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stored(rows.mapInArrow(full_sets, "node binary, shingles binary")
                   .join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
-    m, o = members.select("band", F.struct("node", "n", "odd").alias("x")), lead.withColumnRenamed("lead", "y")
-    pairs = stored(m.join(o, "band").where((F.col("x.node") != F.col("y.node")) & _likely("x", "y", min_pct, slack))
-                   .select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct(), "pairs")
-    links = stored(_confirmed(pairs, sets, min_pct), "links")
-    roots = connected_components(links)
-
-    placed = (members.join(roots, "node", "left")
-              .select("band", F.struct("node", "n", "odd", F.coalesce("root", "node").alias("root")).alias("x")))
-    main = placed.groupBy("band").agg(F.min("x.root").alias("main"), F.max("x.root").alias("other")).where("main < other")
-    outside = placed.join(main, "band").where("x.root <> main").select("band", F.col("x").alias("y"))
-    more = (outside.join(placed, "band").where((F.col("x.root") != F.col("y.root")) & _likely("x", "y", min_pct, slack))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = stored(_confirmed(more, sets, min_pct), "more-links")
-    if not more.isEmpty():
-        roots = connected_components(links.unionByName(more))
+    def place(roots: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Each band's nodes with their component, and those of them outside its largest one."""
+        own = members.withColumn("root", F.lit(None).cast("binary")) if roots is None else members.join(roots, "node", "left")
+        placed = own.select("band", F.struct("node", "n", "odd", F.coalesce("root", "node").alias("root"), "bands").alias("x"))
+        if roots is None:
+            return placed, placed
+        main = (placed.groupBy("band", "x.root").count().groupBy("band")
+                .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("parts")).where("parts > 1"))
+        return placed, placed.join(main, "band").where("x.root <> main").select("band", "x")
+
+    def compare(outside: DataFrame, others: DataFrame, name: str) -> DataFrame:
+        """Links between nodes of a band that are in different components; each pair is tried in one band only."""
+        once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("band")
+        apart = (F.col("x.root") != F.col("y.root")) & _likely("x", "y", min_pct, slack)
+        pairs = outside.join(others.withColumnRenamed("x", "y"), "band").where(apart & once if name == "rest" else apart)
+        pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        return stored(_confirmed(stored(pairs, f"pairs-{name}"), sets, min_pct), f"links-{name}")
+
+    links = roots = None
+    for turn, leaders in enumerate((*TURNS, None)):
+        placed, outside = place(roots)
+        if leaders:
+            order = F.xxhash64("x.node", F.pmod("band", F.lit(leaders)), F.lit(turn))
+            others = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "x"))["x"].alias("x"))
+        new = compare(outside, others if leaders else placed, str(turn) if leaders else "rest")
+        if links is None or not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            roots = connected_components(links)
 
     grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.groupBy("root").agg(F.min("id").alias("component"))

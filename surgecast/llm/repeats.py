@@ -4,6 +4,9 @@ A window's anchor is its run of ``gram`` units with the smallest hash. It depend
 window's content only, so equal windows have equal anchors, and neighbouring windows
 mostly share theirs. The windows of one anchor form a piece of text.
 
+Exact copies of a text are set aside first: of each, only the one with the smallest id is
+searched, since all others repeat it as a whole.
+
 1. All tasks count their anchors in a count-min sketch, which the cluster merges.
 2. Pieces whose anchor may be repeated are written to the shared folder; all others
    contain no repeated window.
@@ -23,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.llm.common import hash_words, mix, ordered_id
-from surgecast.llm.sketch import FrequentKeys, merge_sketches, partial_sketch, width_log2
+from surgecast.llm.sketch import FrequentKeys, merge_sketches, partial_sketch, sketch_keys, width_log2
 from surgecast.session import new_run_dir
 
 CHUNK = 1 << 17  # units handled by one array operation, so that they stay in the cache
+WHOLE_TEXT = -1
 SHARD_BYTES = 1_500_000  # pieces matched at once
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
@@ -105,10 +109,35 @@ def _chunks(batch: pa.RecordBatch, column: int, windows: Windows) -> Iterator[tu
             first, docs, size = k + 1, [], 0
 
 
-def _repeated_anchors(texts: DataFrame, windows: Windows, width: int) -> FrequentKeys:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _single(batches: Iterator[pa.RecordBatch], copied, wanted: bool = False) -> Iterator[pa.RecordBatch]:
+    """Rows (id, key, digest, text) whose text has no copies, or with ``wanted`` those that may have some."""
+    for batch in batches:
+        digest = np.array(batch.column(2).to_numpy()).view(np.uint64)
+        kept = batch.filter(pa.array(copied.value(digest) == wanted))
+        if len(kept):
+            yield kept
+
+
+def _set_copies_aside(rows: DataFrame, folder: str) -> tuple[DataFrame, object, DataFrame]:
+    """Of rows (id, key, digest, text): the first of each group of copies, the filter for texts with copies,
+    and the keys of all later copies."""
+    spark = rows.sparkSession
+    ids = rows.select("id", "key", "digest", F.md5(F.col("text").cast("binary")).alias("md5"))
+    copied = spark.sparkContext.broadcast(sketch_keys(rows.select("digest"), width_log2(rows.count())))
+    first = (ids.groupBy("digest", "md5").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+             .where("copies > 1").drop("copies"))
+    later = ids.join(first, ["digest", "md5"]).where("id > first_id").select("key")
+    maybe = rows.mapInArrow(lambda batches: _single(batches, copied, wanted=True), rows.schema)
+    later.write.parquet(f"{folder}/later-copies")
+    later = spark.read.parquet(f"{folder}/later-copies")
+    maybe.join(later, "key", "left_anti").select(*rows.columns).write.parquet(f"{folder}/first-copies")
+    return spark.read.parquet(f"{folder}/first-copies"), copied, later
+
+
+def _repeated_anchors(rows: DataFrame, firsts: DataFrame, copied, windows: Windows, width: int) -> FrequentKeys:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors = [_pieces(windows.hashes(docs), lengths, windows)[2] for _, docs, lengths in _chunks(batch, 0, windows)]
+            anchors = [_pieces(windows.hashes(docs), lengths, windows)[2] for _, docs, lengths in _chunks(batch, 3, windows)]
             if anchors:
                 blocks, cells = [], []
                 for block, part in partial_sketch(np.concatenate(anchors), width):
@@ -117,11 +146,12 @@ def _repeated_anchors(texts: DataFrame, windows: Windows, width: int) -> Frequen
                 yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(cells, pa.binary())],
                                                  ["block", "cells"])
 
-    return merge_sketches(texts.mapInArrow(run, "block long, cells binary"), width)
+    parts = rows.mapInArrow(lambda batches: count(_single(batches, copied)), "block long, cells binary")
+    return merge_sketches(parts.unionAll(firsts.mapInArrow(count, "block long, cells binary")), width)
 
 
-def _candidates(rows: DataFrame, windows: Windows, repeated, same_doc: bool) -> DataFrame:
-    """Pieces of (id, key, text) whose anchor may be repeated.
+def _candidates(rows: DataFrame, firsts: DataFrame, copied, windows: Windows, repeated, same_doc: bool) -> DataFrame:
+    """Pieces whose anchor may be repeated.
 
     ``range`` holds the piece's windows, and ``again`` tells that the same text has the
     piece before. ``content`` is given where the piece's smallest id in this batch has it.
@@ -131,7 +161,7 @@ def _candidates(rows: DataFrame, windows: Windows, repeated, same_doc: bool) ->
         for batch in batches:
             ids, keys = (np.array(batch.column(k).to_numpy(zero_copy_only=False)) for k in (0, 1))
             found, contents = [], []
-            for first, docs, lengths in _chunks(batch, 2, windows):
+            for first, docs, lengths in _chunks(batch, 3, windows):
                 units = windows.hashes(docs)
                 start, count, anchor = _pieces(units, lengths, windows)
                 kept = check(anchor)
@@ -160,7 +190,8 @@ def _candidates(rows: DataFrame, windows: Windows, repeated, same_doc: bool) ->
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(content, pa.binary())],
                                              ["id", "key", "range", "anchor", "piece", "again", "content"])
 
-    return rows.mapInArrow(run, "id long, key long, range long, anchor long, piece long, again boolean, content binary")
+    schema = "id long, key long, range long, anchor long, piece long, again boolean, content binary"
+    return rows.mapInArrow(lambda batches: run(_single(batches, copied)), schema).unionAll(firsts.mapInArrow(run, schema))
 
 
 def _heads(new: np.ndarray) -> np.ndarray:
@@ -235,17 +266,20 @@ def find_repeats(docs: DataFrame, windows: Windows, match: Matcher, id_col: str,
                  same_doc: bool) -> DataFrame:
     """The repeated windows of each document: ``key`` (of id and text) and ``ranges``.
 
-    A range is ``start * 65536 + number`` of consecutive windows. A window is repeated if
+    A range is ``start * 65536 + number`` of consecutive windows, or WHOLE_TEXT. A window is repeated if
     it also starts in a document with a smaller id or, with ``same_doc``, earlier in the
     same text. Rows that share an id repeat nothing from each other.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     anchors = 2 * size / (windows.size - windows.gram + 2) / (6 if windows.words else 1)
-    repeated = _repeated_anchors(docs.select(text_col), windows, width_log2(anchors))
-    path = new_run_dir(spark, "repeated-passages")
-    rows = docs.select(ordered_id(id_col), F.xxhash64(id_col, text_col), text_col)
-    _candidates(rows, windows, spark.sparkContext.broadcast(repeated), same_doc).write.parquet(path)
+    folder = new_run_dir(spark, "repeated-passages")
+    rows = docs.select(ordered_id(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"),
+                       F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
+    firsts, copied, later_copies = _set_copies_aside(rows, folder)
+    repeated = spark.sparkContext.broadcast(_repeated_anchors(rows, firsts, copied, windows, width_log2(anchors)))
+    path = f"{folder}/pieces"
+    _candidates(rows, firsts, copied, windows, repeated, same_doc).write.parquet(path)
     pieces = spark.read.parquet(path)
     # Where a larger id has a piece, it repeats the piece as a whole.
     first = (pieces.groupBy("anchor", "piece").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
@@ -253,14 +287,17 @@ def find_repeats(docs: DataFrame, windows: Windows, match: Matcher, id_col: str,
     later = (pieces.where("NOT again").select("id", "key", "range", "anchor", "piece")
              .join(first, ["anchor", "piece"]).where("id > first_id").select("key", "range"))
     again = pieces.where("again").select("key", "range")
-    return (later.unionByName(again).unionByName(_earlier(pieces, match, same_doc))
+    copies = later_copies.select("key", F.lit(WHOLE_TEXT).alias("range"))
+    return (later.unionByName(again).unionByName(_earlier(pieces, match, same_doc)).unionByName(copies)
             .groupBy("key").agg(F.collect_set("range").alias("ranges")))
 
 
 def covered_units(ranges: list[int] | None, size: int, n_units: int) -> np.ndarray:
     """Which units of a document lie in a repeated window of ``size``."""
-    change = np.zeros(n_units + 1, np.int64)
     packed = np.array(ranges or [], np.int64)
+    if WHOLE_TEXT in packed:
+        return np.full(n_units, n_units >= size)
+    change = np.zeros(n_units + 1, np.int64)
     np.add.at(change, packed >> 16, 1)
     np.add.at(change, (packed >> 16) + (packed & 0xFFFF) + size - 1, -1)
     return np.cumsum(change[:-1]) > 0
