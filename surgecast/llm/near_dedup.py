@@ -206,3 +206,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return (signatures.select("id", "n", "node").join(found, "node", "left")
             .select(own.alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
                     own.eqNullSafe(component).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """The rows, with all their columns, of the document with the smallest id of each group."""
+    gone = near_duplicates(docs, id_col, text_col, **settings).where("NOT kept").select(ordered_id(id_col).alias("_gone"))
+    return docs.join(gone.distinct(), ordered_id(id_col) == F.col("_gone"), "left_anti")

@@ -11,9 +11,11 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -71,23 +73,21 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  bands: CompressionBands = CompressionBands(), min_words: int = 50,
-                  max_repeat_pct: int = 50) -> DataFrame:
-    """Counts, compression ratios and a verdict for each document.
+@dataclass(frozen=True)
+class QualityRules:
+    """Limits for a document: fewest words, largest share of repeated words, and compression bands."""
 
-    Returns the id, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words``, ``ratio`` (whole text), ``odd_chunks`` and ``n_chunks`` (full
-    chunks outside the limits, and all), ``base_failed`` (too few words, or too many of
-    them in repeated windows) and ``kept``. A null or empty text has counts of zero, no
-    ratio, and is not kept. Repeated rows and null ids give a row each.
-    """
-    def judge(doc_id, text):
-        text = text or ""
+    min_words: int = 50
+    max_repeat_pct: int = 50
+    bands: CompressionBands = CompressionBands()
+
+    def judge(self, text: str | None) -> tuple:
+        """The values that ``score_quality`` returns after the id."""
+        text, bands = text or "", self.bands
         data = text.encode("utf-8")
         words = data.split()  # bytes split at the six ASCII white-space characters only
         repeats = repeated_words(words)
-        base_failed = len(words) < min_words or 100 * repeats > max_repeat_pct * len(words)
+        base_failed = len(words) < self.min_words or 100 * repeats > self.max_repeat_pct * len(words)
         compress = zstandard.ZstdCompressor(level=bands.level).compress
         ratio = len(compress(data)) / len(data) if data else None
         full = range(0, len(data) - bands.chunk_bytes + 1, bands.chunk_bytes)
@@ -95,11 +95,32 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         odd = sum(not bands.chunk_least <= r <= bands.chunk_most for r in chunk_ratios)
         least, most = bands.limits(len(data))
         kept = not base_failed and least <= ratio <= most and 2 * odd <= len(chunk_ratios)
-        word_bytes = b"".join(words)
-        return (doc_id, len(words), len(word_bytes.decode("utf-8")), len(SYMBOLS.findall(text)),
-                repeated_lines(text), repeats, ratio, odd, len(chunk_ratios), base_failed, kept)
+        return (len(words), len(b"".join(words).decode("utf-8")), len(SYMBOLS.findall(text)), repeated_lines(text),
+                repeats, ratio, odd, len(chunk_ratios), base_failed, kept)
+
+
+def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  rules: QualityRules = QualityRules()) -> DataFrame:
+    """Counts, compression ratios and a verdict for each document.
 
-    return map_rows(docs.select(id_col, text_col), judge,
+    Returns the id, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
+    ``n_repeat_words``, ``ratio`` (whole text), ``odd_chunks`` and ``n_chunks`` (full
+    chunks outside the limits, and all), ``base_failed`` (too few words, or too many of
+    them in repeated windows) and ``kept``. A null or empty text has counts of zero, no
+    ratio, and is not kept. Repeated rows and null ids give a row each.
+    """
+    return map_rows(docs.select(id_col, text_col), lambda doc_id, text: (doc_id, *rules.judge(text)),
                     f"{id_col} long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                     "n_repeat_words long, ratio double, odd_chunks long, n_chunks long, "
                     "base_failed boolean, kept boolean")
+
+
+def drop_poor(docs: DataFrame, text_col: str = "text", rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows, with all their columns, whose text passes the rules."""
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([rules.judge(t.as_py())[-1] for t in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgecast.llm import bpe, decontamination, near_dedup, passage_dedup, quality, sharding, suffix_dedup, url_filter
+from surgecast.llm import (archives, bpe, decontamination, html_text, near_dedup, passage_dedup, quality, sharding,
+                            suffix_dedup, url_filter)
+from surgecast.session import new_run_dir
 from surgecast.sources.tables import read_table
 
 URL_RULES = (
@@ -72,3 +74,25 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, and report each record as read back from them."""
+    folder = new_run_dir(spark, "page-archives")
+    archives.write_packages(read_table(spark, data_dir, "pages"), f"{folder}/packages").write.parquet(f"{folder}/written")
+    records = archives.read_packages(spark.read.parquet(f"{folder}/written"), f"{folder}/packages")
+    size = F.octet_length("payload").cast("long")
+    records = records.select("page_id", size.alias("bytes"), "digest", "record_type", "refers_to")
+    records.write.parquet(f"{folder}/records")
+    records = spark.read.parquet(f"{folder}/records")
+    # A revisit has no payload of its own; its size is that of the response.
+    referred = (records.where("record_type = 'revisit'").select(F.col("refers_to").alias("page_id")).distinct()
+                .join(records, "page_id").select(F.col("page_id").alias("refers_to"), F.col("bytes").alias("full")).distinct())
+    return records.join(referred, "refers_to", "left").select(
+        "page_id", F.coalesce("bytes", "full").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        "record_type", "refers_to")

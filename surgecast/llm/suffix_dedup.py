@@ -7,9 +7,11 @@ have an anchor in common with another piece, so that all places of a string meet
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +59,32 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     rows = docs.select(id_col, text_col, F.xxhash64(id_col, text_col).alias("key")).join(ranges, "key", "left")
     return map_rows(rows.select(id_col, text_col, "ranges"), cut,
                     f"{id_col} long, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def trim_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 100) -> DataFrame:
+    """The rows with all their columns, and texts without what ``remove_repeated_strings`` removes.
+
+    Characters that a cut has split are left out. Texts of which no word is left go, as do
+    null and empty ones.
+    """
+    windows = Windows(size, max(1, size // 3), words=False)
+    ranges = find_repeats(docs, windows, partial(equal_strings, size=size), id_col, text_col, same_doc=True)
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, found in zip(batch.column(place), batch.column(batch.num_columns - 1), strict=True):
+                data = (text.as_py() or "").encode("utf-8")
+                if found.is_valid:
+                    gone = covered_units(found.as_py(), size, len(data))
+                    data = np.frombuffer(data, np.uint8)[~gone].tobytes()
+                texts.append(data.decode("utf-8", "ignore"))
+            columns = batch.columns[:-1]
+            columns[place] = pa.array(texts, pa.string())
+            yield (pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+                   .filter(pa.array([bool(t.strip()) for t in texts], pa.bool_())))
+
+    key = F.xxhash64(id_col, text_col).alias("_key")
+    rows = docs.select("*", key).join(ranges.withColumnsRenamed({"key": "_key", "ranges": "_ranges"}), "_key", "left")
+    return rows.select(*docs.columns, "_ranges").mapInArrow(run, docs.schema)
