@@ -28,9 +28,9 @@ from surgecast.llm.sketch import sketch_keys, width_log2
 from surgecast.session import new_run_dir
 
 BANDS, BAND_ROWS = 32, 4  # a pair of similarity 0.75 shares no band once in 200,000 times
-SAMPLES = 2 * BANDS * BAND_ROWS  # the odd sketch folds all, the bands take the first half
-SKETCH_LONGS = 16
-TURNS = (3, 8)  # leading nodes of a group in each turn
+SAMPLES = 4 * BANDS * BAND_ROWS  # the odd sketch folds all, the bands take the first quarter
+SKETCH_LONGS = 32
+TURNS = (1, 4)  # leading nodes that a group has in each turn
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _FACTORS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -52,7 +52,7 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """SKETCH_LONGS longs in which each sample has flipped one bit."""
-    bit = mix(samples.astype(np.uint64) + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))) >> np.uint64(54)
+    bit = mix(samples.astype(np.uint64) + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))) >> np.uint64(53)
     odd = np.bincount(bit.astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
@@ -116,7 +116,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_pct: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                    min_pct: int = 75, slack: float = 0.12) -> DataFrame:
+                    min_pct: int = 75, slack: float = 0.08) -> DataFrame:
     """Group documents linked by sets of ``width``-word shingles with a similarity of ``min_pct`` percent or more.
 
     Case (A-Z) doesn't matter. Returns per row the id, ``n_shingles``, ``component_id``
@@ -146,16 +146,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             bands = batch.column(3).flatten().to_numpy().view(np.uint64)
             found = np.flatnonzero(shared.value(bands))
-            columns = [c.take(pa.array(found // BANDS)) for c in batch.columns]
-            yield pa.RecordBatch.from_arrays([pa.array(bands[found].view(np.int64)), *columns],
-                                             ["band", *batch.schema.names])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bands[found].view(np.int64)), batch.column(0).take(pa.array(found // BANDS))], ["band", "node"])
 
-    members = single.mapInArrow(shared_bands, "band long, node binary, key long, n long, bands array<long>, odd array<long>")
+    members = single.mapInArrow(shared_bands, "band long, node binary")
     several = members.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     members = stored(members.join(several.select("band"), "band", "left_semi"), "members")
 
     # The sets of all nodes that share a band; a filter of fixed size spares shuffling the other texts.
-    needed = members.select("key").distinct()
+    profiles = stored(single.join(members.select("node").distinct(), "node", "left_semi"), "profiles")
+    needed = profiles.select("key")
     wanted = spark.sparkContext.broadcast(sketch_keys(needed, width_log2(needed.count()), least=1))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,36 +167,50 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
     sets = stored(rows.mapInArrow(full_sets, "node binary, shingles binary")
-                  .join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "sets")
+                  .join(profiles.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
     def place(roots: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """Each band's nodes with their component, and those of them outside its largest one."""
-        own = members.withColumn("root", F.lit(None).cast("binary")) if roots is None else members.join(roots, "node", "left")
-        placed = own.select("band", F.struct("node", "n", "odd", F.coalesce("root", "node").alias("root"), "bands").alias("x"))
         if roots is None:
+            placed = members.withColumn("root", F.col("node"))
             return placed, placed
-        main = (placed.groupBy("band", "x.root").count().groupBy("band")
-                .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-        return placed, placed.join(main, "band").where("x.root <> main").select("band", "x")
-
-    def compare(outside: DataFrame, others: DataFrame, name: str) -> DataFrame:
-        """Links between nodes of a band that are in different components; each pair is tried in one band only."""
-        once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("band")
-        apart = (F.col("x.root") != F.col("y.root")) & _likely("x", "y", min_pct, slack)
-        pairs = outside.join(others.withColumnRenamed("x", "y"), "band").where(apart & once if name == "rest" else apart)
-        pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        placed = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+        main = (placed.groupBy("band", "root").count().groupBy("band")
+                .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("parts"))
+                .where("parts > 1").drop("parts"))
+        return placed, placed.join(main, "band").where("root <> main").drop("main")
+
+    def profile(nodes: DataFrame, name: str) -> DataFrame:
+        """Add a struct of what is known of the node."""
+        known = profiles.select("node", F.struct("node", "n", "odd", "bands").alias(name))
+        return nodes.join(known, "node").drop("node").withColumnRenamed("root", f"{name}_root")
+
+    def links_of(pairs: DataFrame, name: str) -> DataFrame:
         return stored(_confirmed(stored(pairs, f"pairs-{name}"), sets, min_pct), f"links-{name}")
 
+    pair = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
+    likely = _likely("x", "y", min_pct, slack)
     links = roots = None
-    for turn, leaders in enumerate((*TURNS, None)):
+    for turn, leaders in enumerate(TURNS):
         placed, outside = place(roots)
-        if leaders:
-            order = F.xxhash64("x.node", F.pmod("band", F.lit(leaders)), F.lit(turn))
-            others = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "x"))["x"].alias("x"))
-        new = compare(outside, others if leaders else placed, str(turn) if leaders else "rest")
+        order = F.xxhash64("node", F.pmod("band", F.lit(leaders)), F.lit(turn))
+        lead = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "root")).alias("lead"))
+        tried = (outside.join(lead, "band").where("root <> lead.root")
+                 .select("node", F.col("lead.node").alias("other")).distinct())
+        tried = profile(profile(tried, "x").withColumnRenamed("other", "node"), "y").where(likely).select(*pair)
+        new = links_of(tried.distinct(), str(turn))
         if links is None or not new.isEmpty():
             links = new if links is None else links.unionByName(new)
             roots = connected_components(links)
+    placed, outside = place(roots)
+    others = placed.join(outside.select("band").distinct(), "band", "left_semi")
+    # A pair is tried in one of its common bands only.
+    once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("band")
+    rest = (profile(outside, "x").join(profile(others, "y"), "band")
+            .where((F.col("x_root") != F.col("y_root")) & likely & once).select(*pair).distinct())
+    new = links_of(rest, "rest")
+    if not new.isEmpty():
+        roots = connected_components(links.unionByName(new))
 
     grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.groupBy("root").agg(F.min("id").alias("component"))
