@@ -65,7 +65,7 @@ def assign_shards(df: DataFrame, key_cols: Sequence[str], size_col: str, max_byt
         if last:
             break
         rows = placed.where("_depth IS NULL").drop("_cell", "_depth")
-        known, bits = bits, min(HASH_BITS, bits + step)
+        known, bits = bits, HASH_BITS  # few buckets get here, so one more look at all their bits is cheap
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
