@@ -11,7 +11,7 @@ from surgecast.session import new_run_dir
 def connected_components(links: DataFrame, first: str = "a", second: str = "b") -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node with a link.
 
-    Alternates two steps until nothing changes: every node links its larger neighbours to
+    Alternates two steps until every node links to its root only: every node links its larger neighbours to
     its smallest one, then itself and its smaller neighbours to the smallest. Both keep
     components intact, and the rounds grow with the logarithm of the component's size. A
     node's neighbours are never gathered in one place; each round is written to the
@@ -21,16 +21,18 @@ def connected_components(links: DataFrame, first: str = "a", second: str = "b")
     folder = new_run_dir(spark, "components")
     edges = (links.select(F.greatest(first, second).alias("u"), F.least(first, second).alias("v"))
              .where("u <> v").distinct())
-    before, step = None, 0
+    step = 0
     while True:
         path = f"{folder}/{step}"
         edges.write.parquet(path)
         edges = spark.read.parquet(path)
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            return (edges.groupBy("u").agg(F.min("v").alias("root")).withColumnRenamed("u", "node")
+        ends = (edges.select(F.col("u").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("linked"))
+                .unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("links"), F.lit(1).alias("linked"))))
+        most = ends.groupBy("node").agg((F.sum("links") + F.max("linked")).alias("roles")).agg(F.max("roles")).first()[0]
+        if most is None or most == 1:
+            return (edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
                     .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()))
-        before, step = state, step + 1
+        step += 1
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

@@ -135,11 +135,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     rows = docs.select(ordered_id(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), text_col)
     signatures = stored(_signatures(rows, width), "signatures")
-    # One row for each set; which of its documents stands for it makes no difference.
+    # One row for each set. Its documents agree in all but their ids and keys, and any key leads to one of them.
     nodes = (signatures.where("node IS NOT NULL").groupBy("node")
-             .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("key").alias("key")))
-    single = signatures.join(nodes.select("node", "key"), ["node", "key"]).dropDuplicates(["node"])
-    single = stored(single.select("node", "key", "n", "bands", "odd"), "nodes")
+             .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("key").alias("key"),
+                  *[F.first(c).alias(c) for c in ("n", "bands", "odd")]))
+    nodes = stored(nodes.select("node", "key", "n", "bands", "odd", "id", "copies"), "nodes")
+    single = nodes.drop("id", "copies")
     shared = spark.sparkContext.broadcast(sketch_keys(single.select("bands"), width_log2(BANDS * single.count())))
 
     def shared_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,9 +189,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def links_of(pairs: DataFrame, name: str) -> DataFrame:
         return stored(_confirmed(stored(pairs, f"pairs-{name}"), sets, min_pct), f"links-{name}")
 
+    def extended(roots: DataFrame | None, links: DataFrame) -> DataFrame | None:
+        """The components after more links; those known enter with one link for each node."""
+        if links.isEmpty():
+            return roots
+        if roots is not None:
+            links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        return connected_components(links)
+
     pair = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
     likely = _likely("x", "y", min_pct, slack)
-    links = roots = None
+    roots = None
     for turn, leaders in enumerate(TURNS):
         placed, outside = place(roots)
         order = F.xxhash64("node", F.pmod("band", F.lit(leaders)), F.lit(turn))
@@ -198,21 +207,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         tried = (outside.join(lead, "band").where("root <> lead.root")
                  .select("node", F.col("lead.node").alias("other")).distinct())
         tried = profile(profile(tried, "x").withColumnRenamed("other", "node"), "y").where(likely).select(*pair)
-        new = links_of(tried.distinct(), str(turn))
-        if links is None or not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            roots = connected_components(links)
+        roots = extended(roots, links_of(tried.distinct(), str(turn)))
     placed, outside = place(roots)
     others = placed.join(outside.select("band").distinct(), "band", "left_semi")
     # A pair is tried in one of its common bands only.
     once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("band")
     rest = (profile(outside, "x").join(profile(others, "y"), "band")
             .where((F.col("x_root") != F.col("y_root")) & likely & once).select(*pair).distinct())
-    new = links_of(rest, "rest")
-    if not new.isEmpty():
-        roots = connected_components(links.unionByName(new))
+    roots = extended(roots, links_of(rest, "rest"))
 
-    grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = nodes.select("node", "id", "copies")
+    grouped = grouped.withColumn("root", F.col("node")) if roots is None else (
+        grouped.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     least = grouped.groupBy("root").agg(F.min("id").alias("component"))
     found = grouped.join(least, "root").where("copies > 1 OR component < id").select("node", "component")
     component = F.nullif(F.coalesce("component", "id"), F.lit(NO_ID))
