@@ -3,6 +3,8 @@ to the December trailing-12-month totals of the monthly table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def annual_from_xml(payloads: DataFrame) -> DataFrame:
     return rows.select(
         F.lit(None).cast("string").alias("state_abbr"),
         _attr("cells", 0, "_l").alias("state_name"),
-        plain_integer(_attr("cells", 1, "_l")).cast("int").alias("year"),
+        plain_integer(_attr("cells", 1, "_l")).try_cast("int").alias("year"),
         plain_number(_attr("cells", 2, "_v")).alias("deaths"),
         plain_number(_attr("cells", 3, "_v")).alias("crude_rate"),
         F.lit("annual").alias("origin"))
@@ -38,11 +40,10 @@ def annual_from_monthly(clean: DataFrame) -> DataFrame:
                     F.lit(None).cast("double").alias("crude_rate"), F.lit("monthly").alias("origin")))
 
 
-def annual_with_fallback(payloads: DataFrame, clean: DataFrame) -> DataFrame:
-    """XML rows if any body yields one, else the monthly fallback -- one schema either way.
+def annual_with_fallback(payloads: DataFrame, monthly: Callable[[], DataFrame]) -> DataFrame:
+    """XML rows if any body yields one, else those of the cleaned monthly table -- one schema either way.
 
-    The emptiness test is a scalar subquery, so the choice happens inside one plan.
+    ``monthly`` is called only if needed, so a missing monthly table doesn't stop this source.
     """
-    primary = annual_from_xml(payloads)
-    none = primary.select(F.count(F.lit(1)) == 0).scalar()
-    return primary.unionByName(annual_from_monthly(clean).where(none)).select(*ANNUAL_COLUMNS)
+    rows = annual_from_xml(payloads)
+    return (annual_from_monthly(monthly()) if rows.isEmpty() else rows).select(*ANNUAL_COLUMNS)

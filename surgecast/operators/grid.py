@@ -9,6 +9,9 @@ so the join and every later per-zip window share one partitioning.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -223,13 +226,14 @@ def naloxone_type_pivot(grid: DataFrame, naloxone: DataFrame, types: list[str] |
 
 
 def type_columns(types: list[str]) -> list[str]:
-    """``naloxone_<type>_count`` per type; names that differ only in case get a numeric suffix."""
-    names, seen = [], set()
+    """``naloxone_<type>_count`` per type, a name that depends on the type's own text only.
+
+    Column names ignore case and take few characters. A type that is not plain lower case
+    therefore carries a digest of its text, as in ``naloxone_pharmacy_1a2b3c4d_count``.
+    """
+    names = []
     for t in types:
-        base = "naloxone_" + "".join(ch if ch.isalnum() else "_" for ch in t) + "_count"
-        name, i = base, 2
-        while name.lower() in seen:
-            name, i = f"{base}_{i}", i + 1
-        seen.add(name.lower())
-        names.append(name)
+        plain = re.sub("[^a-z0-9]", "_", t.lower())
+        digest = "" if t == plain else "_" + hashlib.md5(t.encode()).hexdigest()[:8]
+        names.append(f"naloxone_{plain}{digest}_count")
     return names

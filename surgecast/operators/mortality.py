@@ -71,14 +71,14 @@ def clean_monthly(raw: DataFrame, indicators=TRACKED_INDICATORS) -> DataFrame:
 
     Rows without a numeric death count are dropped.
     """
-    year = plain_integer("year").cast("int")
+    year = plain_integer("year").try_cast("int")
     month_num = month_number("month").cast("int")
     return (raw.where(F.col("indicator").isin(*indicators))
             .dropDuplicates()
             .select(
                 F.col("state").alias("state_abbr"), "state_name", year.alias("year"), "month",
                 month_num.alias("month_num"),
-                F.when(year.isNotNull() & month_num.isNotNull(), F.make_date(year, month_num, F.lit(1)))
+                F.when(year.between(1, 9999) & month_num.isNotNull(), F.make_date(year, month_num, F.lit(1)))
                 .alias("date"),
                 "period", "indicator",
                 plain_number("data_value").alias("death_count"),

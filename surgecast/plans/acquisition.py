@@ -29,7 +29,8 @@ def census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return AN.annual_with_fallback(read_table(spark, data_dir, "annual_payloads"), cleaned_monthly(spark, data_dir))
+    return AN.annual_with_fallback(read_table(spark, data_dir, "annual_payloads"),
+                                   lambda: cleaned_monthly(spark, data_dir))
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

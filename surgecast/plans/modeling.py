@@ -131,10 +131,8 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_sample(spark: SparkSession, data_dir: str, n: int = 200000, seed: int = 42) -> DataFrame:
-    """Exactly min(n, cells) grid cells, drawn after all features and labels are computed."""
-    parts = grid_parts(spark, data_dir)
-    matrix = feature_matrix(parts)
-    return seeded_sample(matrix, list(G.CELL), n, seed).select(*G.CELL)
+    """Exactly min(n, cells) grid cells. Each cell has its features and labels, so keys alone are drawn."""
+    return seeded_sample(grid_parts(spark, data_dir).grid.select(*G.CELL), list(G.CELL), n, seed)
 
 
 # ---- training -------------------------------------------------------------------------
@@ -145,6 +143,7 @@ class TrainingData:
     features: list[str]
     run_dir: str
     fingerprint: str
+    params: MD.BoostingParams
 
     @property
     def train(self) -> DataFrame:
@@ -156,15 +155,12 @@ class TrainingData:
 
 
 def _input_fingerprint(spark: SparkSession, data_dir: str, extra: dict) -> str:
-    """Hash of the input files' sizes and modification times plus settings."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    """Hash of every input file's path, size and modification time, plus settings."""
     parts = [data_dir, __version__, json.dumps(extra, sort_keys=True)]
     for name in ["zip_profiles"] + [f.table for f in FEEDS]:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        parts.append(f"{name}:{summary.getLength()}:{fs.getFileStatus(path).getModificationTime()}")
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+        digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+        parts.append(f"{name}:{files.agg(digest).first()[0]}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -185,7 +181,8 @@ def _attempt() -> str:
 
 
 def prepare_training(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                     test_share: float = 0.2) -> TrainingData:
+                     test_share: float = 0.2,
+                     params: MD.BoostingParams = MD.BoostingParams()) -> TrainingData:
     """The labelled, split design matrix, written once per input snapshot and settings.
 
     It is stored under the output root keyed by a fingerprint of the inputs, so every
@@ -193,21 +190,23 @@ def prepare_training(spark: SparkSession, data_dir: str, run_dir: str | None = N
     Each build writes a fresh attempt folder; readers take a completed one.
     """
     run_dir = run_dir or new_run_dir(spark, "risk_model")
-    fp = _input_fingerprint(spark, data_dir, {"test_share": test_share, "params": MD.BoostingParams().as_dict()})
+    fp = _input_fingerprint(spark, data_dir, {"test_share": test_share, "params": params.as_dict()})
     shared = join_path(output_root(spark), "training", fp)
     done = _completed(spark, join_path(shared, "attempt-*", "labelled_grid", "_SUCCESS"))
     if done is None:
         attempt = join_path(shared, _attempt())
         parts = grid_parts(spark, data_dir)
         cells_path = write_parquet(parts.cells, join_path(attempt, "cells"))
-        matrix = feature_matrix(parts, cells=spark.read.parquet(cells_path))
-        design = MD.design_matrix(split_cells(matrix, test_share), MD.select_features(matrix), keep=("split",))
+        cells = spark.read.parquet(cells_path)
+        split = split_cells(cells.select(*G.CELL), test_share)
+        matrix = feature_matrix(parts, cells=cells).join(split, list(G.CELL))
+        design = MD.design_matrix(matrix, MD.select_features(matrix), keep=("split",))
         n = shuffle_partitions(spark)
         done = write_parquet(design.repartition(n), join_path(attempt, "labelled_grid"))
     else:
         done = done.rsplit("/", 1)[0]
     frame = spark.read.parquet(done)
-    return TrainingData(frame, MD.select_features(frame), run_dir, fp)
+    return TrainingData(frame, MD.select_features(frame), run_dir, fp, params)
 
 
 def _model_root(spark: SparkSession, td: TrainingData, name: str) -> str:
@@ -226,7 +225,7 @@ def model_for(spark: SparkSession, td: TrainingData, label: str, features: list[
         marker = _completed(spark, join_path(root, "attempt-*", "metadata", "_SUCCESS"))
         if marker is not None:
             return PipelineModel.load(marker.rsplit("/", 2)[0])
-        model = MD.fit_boosted_trees(train if train is not None else td.train, features, label)
+        model = MD.fit_boosted_trees(train if train is not None else td.train, features, label, td.params)
         model.write().save(join_path(root, _attempt()))
         return model
 
@@ -285,15 +284,15 @@ def _ablation_jobs(spark: SparkSession, td: TrainingData) -> list:
 
 def _ablation_table(spark: SparkSession, results: list) -> DataFrame:
     base = {n: a for n, _, a in results}.get("event_counts_only")
-    rows = [(n, k, None if a is None else round(a, 4),
-             None if (a is None or base is None) else round(a - base, 4)) for n, k, a in results]
+    rows = [(n, k, a, None if a is None or base is None else a - base) for n, k, a in results]
     return spark.createDataFrame(rows, "feature_set string, n_features int, auc_roc double, delta double")
 
 
-def risk_model_training(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def risk_model_training(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                        params: MD.BoostingParams = MD.BoostingParams()) -> DataFrame:
     """Train one surge model per horizon, evaluate on the test split, and write the models,
     predictions, importances and nested results (with the 24-hour ablation)."""
-    td = prepare_training(spark, data_dir, run_dir)
+    td = prepare_training(spark, data_dir, run_dir, params=params)
     labels = [c for c in HORIZON_LABELS if c in td.frame.columns]
     n_train, n_test = td.train.count(), td.test.count()
 
@@ -312,7 +311,8 @@ def risk_model_training(spark: SparkSession, data_dir: str, run_dir: str | None
     done = _parallel(jobs + ablation_jobs)
     results = dict(done[:len(jobs)])
     ablation = _ablation_table(spark, done[len(jobs):])
-    abl = {r["feature_set"]: {"n_features": r["n_features"], "auc_roc": r["auc_roc"], "delta": r["delta"]}
+    abl = {r["feature_set"]: {"n_features": r["n_features"],
+                                **{k: None if r[k] is None else round(r[k], 4) for k in ("auc_roc", "delta")}}
            for r in ablation.collect()}
     rows = []
     for label in labels:
@@ -329,39 +329,44 @@ def risk_model_training(spark: SparkSession, data_dir: str, run_dir: str | None
     return summary
 
 
-def score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_predictions(spark: SparkSession, data_dir: str,
+                      params: MD.BoostingParams = MD.BoostingParams()) -> DataFrame:
     """Every test cell with its 24-hour label and the model's surge probability."""
-    td = prepare_training(spark, data_dir)
+    td = prepare_training(spark, data_dir, params=params)
     model = model_for(spark, td, PRIMARY_LABEL)
     return _scored(model, td.test, PRIMARY_LABEL)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str,
+                       params: MD.BoostingParams = MD.BoostingParams()) -> DataFrame:
     """Features of the 24-hour model ranked by split count, novel features flagged."""
-    td = prepare_training(spark, data_dir)
+    td = prepare_training(spark, data_dir, params=params)
     model = model_for(spark, td, PRIMARY_LABEL)
     imp = split_importance(spark, model, td.features, join_path(td.run_dir, "importance_model", PRIMARY_LABEL))
     return _ranked_importance(imp)
 
 
-def shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_attributions(spark: SparkSession, data_dir: str,
+                      params: MD.BoostingParams = MD.BoostingParams()) -> DataFrame:
     """Exact path-dependent Tree SHAP values in log-odds for every test cell and feature."""
-    td = prepare_training(spark, data_dir)
+    td = prepare_training(spark, data_dir, params=params)
     model = model_for(spark, td, PRIMARY_LABEL)
     path = join_path(td.run_dir, "explained_model")
     model.write().overwrite().save(path)
     return tree_shap(spark, path, td.test, td.features, keys=list(G.CELL))
 
 
-def ablation_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def ablation_study(spark: SparkSession, data_dir: str,
+                   params: MD.BoostingParams = MD.BoostingParams()) -> DataFrame:
     """24-hour ROC area for four feature sets, with the change against event counts only."""
-    td = prepare_training(spark, data_dir)
+    td = prepare_training(spark, data_dir, params=params)
     return _ablation_table(spark, _parallel(_ablation_jobs(spark, td)))
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str,
+                    params: MD.BoostingParams = MD.BoostingParams()) -> DataFrame:
     """Save each horizon's model, load it back in a fresh read, and score test cells with both."""
-    td = prepare_training(spark, data_dir)
+    td = prepare_training(spark, data_dir, params=params)
     labels = [c for c in HORIZON_LABELS if c in td.frame.columns]
 
     def run(label):
@@ -382,9 +387,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def walk_forward_validation(spark: SparkSession, data_dir: str, min_history_months: int = 12) -> DataFrame:
+def walk_forward_validation(spark: SparkSession, data_dir: str, min_history_months: int = 12,
+                            params: MD.BoostingParams = MD.BoostingParams()) -> DataFrame:
     """Expanding monthly folds: train on all earlier months, test on the next one."""
-    td = prepare_training(spark, data_dir)
+    td = prepare_training(spark, data_dir, params=params)
     frame = td.frame.withColumn("_month", F.trunc(F.col("window_start").cast("date"), "month"))
     months = [r[0] for r in frame.select("_month").distinct().orderBy("_month").collect()]
 

@@ -23,26 +23,28 @@ MONTHLY_CSV_COLUMNS = {
 def json_table_rows(payloads: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of JSON array-of-arrays bodies as ``map<header, value>`` (header row first).
 
-    Output: the ``keep`` columns, ``row_index`` (1-based, after the header) and ``fields``.
+    Values belong to the header at their position: a short row has nulls at its end, and
+    values beyond the header have no name and are left out. Output: the ``keep`` columns,
+    ``row_index`` (1-based, after the header) and ``fields``.
     """
     parsed = payloads.select(*keep, F.from_json(F.col(body_col), "array<array<string>>").alias("_t"))
     exploded = parsed.select(*keep, F.col("_t")[0].alias("_header"), F.posexplode(F.col("_t")).alias("_pos", "_row"))
-    rows = exploded.where((F.col("_pos") > 0) & (F.size("_header") == F.size("_row")))
-    return rows.select(*keep, F.col("_pos").alias("row_index"),
-                       F.map_from_arrays(F.col("_header"), F.col("_row")).alias("fields"))
+    rows = exploded.where((F.col("_pos") > 0) & F.col("_row").isNotNull())
+    values = F.transform("_header", lambda _, i: F.get("_row", i))
+    return rows.select(*keep, F.col("_pos").alias("row_index"), F.map_from_arrays("_header", values).alias("fields"))
 
 
-# XML answer layout: rows <r> of cells <c l="label" v="value"/>, either directly
-# under the root or inside a data-table element.
-_CELL = "STRUCT<_l: STRING, _v: STRING>"
-ANNUAL_XML_SCHEMA = f"r ARRAY<STRUCT<c: ARRAY<{_CELL}>>>, `data-table` STRUCT<r: ARRAY<STRUCT<c: ARRAY<{_CELL}>>>>"
+# XML answer layout: rows <r> of cells <c l="label" v="value"/>, at any depth.
+_XML_COMMENT = r"(?s)<!--.*?-->"
+_XML_ROW = r"(?s)<r(?:\s[^>]*[^/>])?\s*>.*?</r\s*>"
+_XML_CELLS = "c ARRAY<STRUCT<_l: STRING, _v: STRING>>"
 
 
 def xml_rows(payloads: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every ``<r>`` row of each XML body as an array of (l, v) cells."""
-    x = payloads.select(*keep, F.from_xml(F.col(body_col), ANNUAL_XML_SCHEMA).alias("_x"))
-    rows = F.concat(F.coalesce(F.col("_x.r"), F.array()), F.coalesce(F.col("_x.data-table.r"), F.array()))
-    return x.select(*keep, F.explode(rows).alias("_r")).select(*keep, F.col("_r.c").alias("cells"))
+    """Every ``<r>`` row of each XML body, at any depth, as an array of (l, v) cells."""
+    found = F.regexp_extract_all(F.regexp_replace(body_col, _XML_COMMENT, ""), F.lit(_XML_ROW), F.lit(0))
+    rows = payloads.select(*keep, F.explode(found).alias("_r"))
+    return rows.select(*keep, F.from_xml("_r", _XML_CELLS)["c"].alias("cells"))
 
 
 def read_monthly_csv(spark: SparkSession, path: str) -> DataFrame:

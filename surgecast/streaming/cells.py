@@ -78,7 +78,7 @@ def run_cell_count_stream(spark: SparkSession, ems_path: str, out_dir: str, chec
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            FS.check_batch_order(batch, join_path(out_dir, "batch_ts"), batch_id)
+            FS.check_batch_time(batch, join_path(out_dir, "batch_ts"), batch_id)
             _partials(FS.new_keys(batch), width_hours).write.mode("overwrite").parquet(batch_path(root, batch_id))
         finally:
             batch.unpersist()

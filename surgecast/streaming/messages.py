@@ -35,7 +35,7 @@ def _write_outputs(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         grouped = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            FS.check_batch_order(grouped, join_path(out_dir, "batch_ts"), batch_id)
+            FS.check_batch_time(grouped, join_path(out_dir, "batch_ts"), batch_id)
             judged = _judge(FS.new_keys(grouped)).persist(StorageLevel.MEMORY_AND_DISK)
             for f in FEEDS:
                 M.typed_rows(judged, f.source).write.mode("overwrite").parquet(

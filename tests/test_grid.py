@@ -10,6 +10,7 @@ from surgecast.operators import grid as G
 from surgecast.operators import labels as L
 from surgecast.operators import spatial as S
 from surgecast.operators import temporal as TF
+from surgecast.operators.grid import type_columns
 from surgecast.plans import surveillance, surveillance_sql
 from surgecast.schemas import DRUG_SEIZURES, ED_VISITS, EMS_RUNS, NALOXONE_KITS
 
@@ -168,6 +169,12 @@ def test_naloxone_pivot_counts_sum_to_distributions(spark, small_dir):
     assert total == cells.select(F.sum("naloxone_dist_count")).first()[0]
 
 
+def test_naloxone_columns_are_named_by_their_own_type():
+    few, more = type_columns(["pharmacy", "mail_order"]), type_columns(["PHARMACY", "Pharmacy", "mail_order", "pharmacy"])
+    assert few == ["naloxone_pharmacy_count", "naloxone_mail_order_count"] and set(few) <= set(more)
+    assert len({name.lower() for name in more}) == 4
+
+
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
     a = surveillance.surge_labels_lookback(spark, small_dir)
     spark.conf.set("spark.sql.shuffle.partitions", "3")

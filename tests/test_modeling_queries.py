@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sql_check import compare
+from surgecast.operators.model import BoostingParams
 from surgecast.plans import modeling, modeling_sql
 
 
@@ -34,3 +35,22 @@ def test_design_matrix_has_no_missing_features(spark, small_dir):
     assert len(feats) >= 49
     bad = dm.where(F.greatest(*[F.col(c).isNull() | F.isnan(c) for c in feats]))
     assert bad.count() == 0
+
+
+# Few small trees: enough to run every step.
+SMALL = BoostingParams(max_iter=2, max_depth=2, max_rows=2000)
+
+
+def test_model_queries(spark, small_dir, scratch_dir):
+    trained = modeling.risk_model_training(spark, small_dir, scratch_dir, SMALL).collect()
+    assert sorted(r.horizon for r in trained) == ["24h", "48h", "72h"]
+    scored = modeling.score_predictions(spark, small_dir, SMALL)
+    assert {scored.count(), scored.select("zip_code", "window_start").distinct().count()} == {trained[0].n_test}
+    assert spark.read.parquet(f"{scratch_dir}/predictions/target_24h").count() == trained[0].n_test
+    importance = modeling.feature_importance(spark, small_dir, SMALL)
+    assert 0 < importance.agg(F.sum("importance")).first()[0] <= 2 * 3  # a tree of depth 2 has three splits at most
+    ablation = {r.feature_set: r for r in modeling.ablation_study(spark, small_dir, SMALL).collect()}
+    for r in ablation.values():
+        assert r.delta == r.auc_roc - ablation["event_counts_only"].auc_roc
+    again = modeling.model_roundtrip(spark, small_dir, SMALL)
+    assert again.count() == 3 * trained[0].n_test and again.where("y_pred_saved <> y_pred_loaded").isEmpty()

@@ -10,6 +10,7 @@ from surgecast.operators import community as CO
 from surgecast.operators import mortality as MO
 from surgecast.plans import acquisition, community, statistics, statistics_sql
 from surgecast.schemas import ACS_PAYLOADS, ANNUAL_PAYLOADS, MORTALITY_MONTHLY
+from surgecast.sources.payloads import json_table_rows
 
 MORTALITY_QUERIES = ["national_trend", "national_peak", "national_headline", "national_headline_same_month",
                      "state_rates_per_100k", "top_states_by_rate", "state_ranking", "state_drug_matrix",
@@ -166,13 +167,37 @@ def test_annual_xml_rows(spark):
     assert got == [("Ohio", 2020, None, None, "annual"), ("Utah", 2021, None, 1.5, "annual")]
 
 
+def test_annual_rows_at_any_depth(spark):
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    cells = '<c l="Ohio"/><c l="{}"/><c v="5"/><c v="1.5"/>'
+    body = (f'<page><response><data-table><r>{cells.format(2020)}</r><r />'
+            f'<!-- <r>{cells.format(1990)}</r> --></data-table></response>'
+            f'<r id="1">{cells.format(99999999999)}</r></page>')
+    rows = AN.annual_from_xml(spark.createDataFrame([(1, t, body)], ANNUAL_PAYLOADS)).collect()
+    assert sorted((r.year or 0, r.deaths) for r in rows) == [(0, 5.0), (2020, 5.0)]
+
+
+def test_short_and_long_json_rows_stay(spark):
+    body = '[["a", "b"], ["1"], ["2", "3", "4"]]'
+    rows = json_table_rows(spark.createDataFrame([(body,)], "body string")).collect()
+    assert [r.fields for r in rows] == [{"a": "1", "b": None}, {"a": "2", "b": "3"}]
+
+
+def test_annual_source_works_without_the_monthly_table(spark, small_dir, scratch_dir, tmp_path):
+    import os
+    import shutil
+    shutil.copy(os.path.join(small_dir, "annual_payloads.parquet"), tmp_path)
+    report = {r.source: r for r in acquisition.acquire_all_sources(spark, str(tmp_path), scratch_dir).collect()}
+    assert report["annual_mortality"].rows > 0 and report["monthly_mortality"].status == "FAILED"
+
+
 def test_annual_falls_back_to_monthly(spark):
     t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     payloads = spark.createDataFrame([(1, t, "<response><message>x</message></response>")], ANNUAL_PAYLOADS)
     clean = _monthly(spark, [("US", "United States", "2022", "December", "100"),
                              ("YC", "New York City", "2022", "December", "7"),
                              ("US", "United States", "2023", "May", "90")])
-    rows = AN.annual_with_fallback(payloads, clean).collect()
+    rows = AN.annual_with_fallback(payloads, lambda: clean).collect()
     assert sorted((r.state_abbr, r.year, r.deaths, r.origin) for r in rows) == [
         ("US", 2022, 100.0, "monthly"), ("YC", 2022, 7.0, "monthly")]
 

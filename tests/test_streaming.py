@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from surgecast.plans import ingestion, streams
 from surgecast.schemas import DRUG_SEIZURES, ED_VISITS, EMS_RUNS, FEED_MESSAGES, FEEDS, NALOXONE_KITS
 from surgecast.streaming import cells as C
 from surgecast.streaming import feeds as FS
+from surgecast.streaming import firstseen
 from surgecast.streaming import messages as MS
 
 T0 = dt.datetime(2024, 1, 1, 0, 30, tzinfo=dt.timezone.utc)
@@ -105,3 +107,15 @@ def test_stream_cell_counts_match_sql(spark, small_dir):
     ok, msg = compare(streams.stream_cell_counts(spark, small_dir), ingestion_sql.STREAM_CELL_COUNTS, small_dir,
                       rel=1e-9, abs_=1e-9)
     assert ok, msg
+
+
+def test_micro_batches_may_be_replayed_and_the_clock_may_step_back(spark, scratch_dir):
+    def batch(second):
+        t = dt.datetime(2024, 1, 1, 0, 0, second)
+        return spark.createDataFrame([("k", t, t)], f"key string, {firstseen.FIRST} timestamp, {firstseen.LAST} timestamp")
+
+    firstseen.check_batch_time(batch(20), f"{scratch_dir}/times", 0)
+    firstseen.check_batch_time(batch(5), f"{scratch_dir}/times", 1)
+    firstseen.check_batch_time(batch(5), f"{scratch_dir}/times", 1)
+    with pytest.raises(RuntimeError):
+        firstseen.check_batch_time(batch(20), f"{scratch_dir}/times", 2)
