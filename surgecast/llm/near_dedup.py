@@ -6,14 +6,16 @@ bitmap in which each sample flips one bit. The number of bits in which two sketc
 differ tells how many samples do, precisely so where few do. Pairs that pass are
 compared on their full sets, so every link is exact.
 
-A band shared by many nodes doesn't give all their pairs. In a few turns, each node
-outside its band's largest component is compared with some leading nodes of the band only.
-What is still outside then is compared with the band's nodes in other components.
+A band shared by many nodes doesn't give all their pairs. Each node is first compared with
+the leading node of its bands only, which joins most groups. What is still outside its
+band's largest component then meets the band's nodes in other components, in blocks of
+bounded size, and only pairs whose sketches agree leave a block. The closest pair of each
+node is confirmed first, as most others then lie within one component and need no look.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from surgecast.session import new_run_dir
 BANDS, BAND_ROWS = 32, 4  # a pair of similarity 0.75 shares no band once in 200,000 times
 SAMPLES = 4 * BANDS * BAND_ROWS  # the odd sketch folds all, the bands take the first quarter
 SKETCH_LONGS = 32
-TURNS = (1, 4)  # leading nodes that a group has in each turn
+BLOCK = 4096  # nodes of a band that are compared with each other at a time
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _FACTORS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -99,6 +101,33 @@ def _likely(a: str, b: str, min_pct: int, slack: float) -> Column:
     return (100 * small >= min_pct * large) & (differing <= most_differing_bits(min_pct / 100 - slack))
 
 
+def _likely_in_block(min_pct: int, slack: float) -> Callable[[pa.Table], pa.Table]:
+    """Pairs that ``_likely`` holds for, of one node outside the band's main component and one of another component."""
+    most = most_differing_bits(min_pct / 100 - slack)
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        odd = rows["odd"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_LONGS)
+        n, block, outside = (rows[c].to_numpy() for c in ("n", "block", "outside"))
+        root = rows["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        halves = rows["low"][0] != rows["high"][0]  # each half has been compared with itself elsewhere
+        todo = ~outside  # a pair of two outside nodes comes up at the later one only
+        a, b, bits = [], [], [np.empty(0, np.int64)]
+        for x in np.flatnonzero(outside):
+            others = todo & (root != root[x]) & (100 * np.minimum(n, n[x]) >= min_pct * np.maximum(n, n[x]))
+            others = np.flatnonzero(others & (block != block[x]) if halves else others)
+            differing = np.bitwise_count(odd[others] ^ odd[x]).sum(axis=1, dtype=np.int64)
+            found = np.flatnonzero(differing <= most)
+            a.append(np.full(len(found), x))
+            b.append(others[found])
+            bits.append(differing[found])
+            todo[x] = True
+        ends = [rows["node"].take(pa.array(np.concatenate([*side, np.empty(0, np.int64)]), pa.int64())) for side in (a, b)]
+        return pa.table([*ends, np.concatenate(bits)], names=["a", "b", "bits"])
+
+    return run
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_pct: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,11 +180,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 [pa.array(bands[found].view(np.int64)), batch.column(0).take(pa.array(found // BANDS))], ["band", "node"])
 
     members = single.mapInArrow(shared_bands, "band long, node binary")
-    several = members.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    members = stored(members.join(several.select("band"), "band", "left_semi"), "members")
+    several = members.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
+    members = stored(members.join(several.drop("last"), "band"), "members")
 
     # The sets of all nodes that share a band; a filter of fixed size spares shuffling the other texts.
-    profiles = stored(single.join(members.select("node").distinct(), "node", "left_semi"), "profiles")
+    profiles = stored(single.drop("bands").join(members.select("node").distinct(), "node", "left_semi"), "profiles")
     needed = profiles.select("key")
     wanted = spark.sparkContext.broadcast(sketch_keys(needed, width_log2(needed.count()), least=1))
 
@@ -170,55 +199,41 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stored(rows.mapInArrow(full_sets, "node binary, shingles binary")
                   .join(profiles.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
-    def place(roots: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """Each band's nodes with their component, and those of them outside its largest one."""
-        if roots is None:
-            placed = members.withColumn("root", F.col("node"))
-            return placed, placed
-        placed = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-        main = (placed.groupBy("band", "root").count().groupBy("band")
-                .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("parts"))
-                .where("parts > 1").drop("parts"))
-        return placed, placed.join(main, "band").where("root <> main").drop("main")
-
-    def profile(nodes: DataFrame, name: str) -> DataFrame:
-        """Add a struct of what is known of the node."""
-        known = profiles.select("node", F.struct("node", "n", "odd", "bands").alias(name))
-        return nodes.join(known, "node").drop("node").withColumnRenamed("root", f"{name}_root")
-
-    def links_of(pairs: DataFrame, name: str) -> DataFrame:
-        return stored(_confirmed(stored(pairs, f"pairs-{name}"), sets, min_pct), f"links-{name}")
-
-    def extended(roots: DataFrame | None, links: DataFrame) -> DataFrame | None:
-        """The components after more links; those known enter with one link for each node."""
-        if links.isEmpty():
-            return roots
-        if roots is not None:
-            links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        return connected_components(links)
-
-    pair = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")]
-    likely = _likely("x", "y", min_pct, slack)
-    roots = None
-    for turn, leaders in enumerate(TURNS):
-        placed, outside = place(roots)
-        order = F.xxhash64("node", F.pmod("band", F.lit(leaders)), F.lit(turn))
-        lead = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "root")).alias("lead"))
-        tried = (outside.join(lead, "band").where("root <> lead.root")
-                 .select("node", F.col("lead.node").alias("other")).distinct())
-        tried = profile(profile(tried, "x").withColumnRenamed("other", "node"), "y").where(likely).select(*pair)
-        roots = extended(roots, links_of(tried.distinct(), str(turn)))
-    placed, outside = place(roots)
-    others = placed.join(outside.select("band").distinct(), "band", "left_semi")
-    # A pair is tried in one of its common bands only.
-    once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("band")
-    rest = (profile(outside, "x").join(profile(others, "y"), "band")
-            .where((F.col("x_root") != F.col("y_root")) & likely & once).select(*pair).distinct())
-    roots = extended(roots, links_of(rest, "rest"))
-
-    grouped = nodes.select("node", "id", "copies")
-    grouped = grouped.withColumn("root", F.col("node")) if roots is None else (
-        grouped.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    def profile(name: str) -> DataFrame:
+        return profiles.select(F.col("node").alias(name), F.struct("n", "odd").alias(f"of_{name}"))
+
+    tried = members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
+    tried = tried.join(profile("a"), "a").join(profile("b"), "b").where(_likely("of_a", "of_b", min_pct, slack))
+    roots = connected_components(_confirmed(tried.select("a", "b"), sets, min_pct))
+
+    placed = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    bands = (placed.groupBy("band", "root").count().groupBy("band")
+             .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("parts"),
+                  F.ceil(F.sum("count") / BLOCK).alias("blocks")).where("parts > 1").drop("parts"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = (placed.join(bands, "band").join(profiles.select("node", "n", "odd"), "node")
+              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", other)
+              .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                      "block", "node", "root", (F.col("root") != F.col("main")).alias("outside"), "n", "odd"))
+    rest = blocks.groupBy("band", "low", "high").applyInArrow(_likely_in_block(min_pct, slack),
+                                                              "a binary, b binary, bits long")
+    rest = stored(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "bits").distinct(), "rest")
+
+    def joined(pairs: DataFrame) -> DataFrame:
+        """The components after the links among these pairs; those known enter with one link for each node."""
+        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        return connected_components(_confirmed(pairs, sets, min_pct).unionByName(known))
+
+    closest = (rest.unionByName(rest.select(F.col("b").alias("a"), F.col("a").alias("b"), "bits"))
+               .groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b")))
+    roots = joined(closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    for end in ("a", "b"):
+        rest = rest.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+    apart = F.coalesce("a_root", "a") != F.coalesce("b_root", "b")
+    roots = joined(rest.where(apart).select("a", "b"))
+
+    grouped = (nodes.select("node", "id", "copies").join(roots, "node", "left")
+               .withColumn("root", F.coalesce("root", "node")))
     least = grouped.groupBy("root").agg(F.min("id").alias("component"))
     found = grouped.join(least, "root").where("copies > 1 OR component < id").select("node", "component")
     component = F.nullif(F.coalesce("component", "id"), F.lit(NO_ID))
