@@ -108,6 +108,7 @@ def _likely_in_block(min_pct: int, slack: float) -> Callable[[pa.Table], pa.Tabl
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         odd = rows["odd"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_LONGS)
+        bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
         n, block, outside = (rows[c].to_numpy() for c in ("n", "block", "outside"))
         root = rows["root"].combine_chunks().dictionary_encode().indices.to_numpy()
         halves = rows["low"][0] != rows["high"][0]  # each half has been compared with itself elsewhere
@@ -118,6 +119,9 @@ def _likely_in_block(min_pct: int, slack: float) -> Callable[[pa.Table], pa.Tabl
             others = np.flatnonzero(others & (block != block[x]) if halves else others)
             differing = np.bitwise_count(odd[others] ^ odd[x]).sum(axis=1, dtype=np.int64)
             found = np.flatnonzero(differing <= most)
+            # Pairs meet in each of their common bands, and leave the first of these only.
+            first = np.argmax(bands[others[found]] == bands[x], axis=1)
+            found = found[bands[x][first] == rows["band"][0].as_py()]
             a.append(np.full(len(found), x))
             b.append(others[found])
             bits.append(differing[found])
@@ -184,7 +188,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(members.join(several.drop("last"), "band"), "members")
 
     # The sets of all nodes that share a band; a filter of fixed size spares shuffling the other texts.
-    profiles = stored(single.drop("bands").join(members.select("node").distinct(), "node", "left_semi"), "profiles")
+    profiles = stored(single.join(members.select("node").distinct(), "node", "left_semi"), "profiles")
     needed = profiles.select("key")
     wanted = spark.sparkContext.broadcast(sketch_keys(needed, width_log2(needed.count()), least=1))
 
@@ -211,10 +215,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("parts"),
                   F.ceil(F.sum("count") / BLOCK).alias("blocks")).where("parts > 1").drop("parts"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocks = (placed.join(bands, "band").join(profiles.select("node", "n", "odd"), "node")
+    blocks = (placed.join(bands, "band").join(profiles.select("node", "n", "odd", "bands"), "node")
               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", other)
               .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                      "block", "node", "root", (F.col("root") != F.col("main")).alias("outside"), "n", "odd"))
+                      "block", "node", "root", (F.col("root") != F.col("main")).alias("outside"), "n", "odd",
+                      "bands"))
     rest = blocks.groupBy("band", "low", "high").applyInArrow(_likely_in_block(min_pct, slack),
                                                               "a binary, b binary, bits long")
     rest = stored(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "bits").distinct(), "rest")
