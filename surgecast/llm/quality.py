@@ -1,9 +1,10 @@
-"""Quality rules for documents: counts that expose short or repetitive text, and bands of
-zstandard compression ratios.
+"""Quality rules for documents: counts that expose short, repetitive or symbol-ridden text,
+and bands of zstandard compression ratios.
 
 Text that repeats itself compresses far better than prose of its length, and noise such
 as encoded data compresses worse. Short texts compress less than long ones, so the band
-that prose falls into depends on the length.
+that prose falls into depends on the length. Both are measured in letters, as UTF-8 spends
+one byte on a Latin letter and two or three on others.
 """
 
 from __future__ import annotations
@@ -22,38 +23,57 @@ from pyspark.sql import DataFrame
 from surgecast.llm.common import map_rows
 
 SYMBOLS = re.compile(r"[#*$%&|<>]")
+SYMBOL_WORDS = re.compile(rb"[^ \t\n\r\v\f#*$%&|<>]*[#*$%&|<>][^ \t\n\r\v\f]*")
+FIRST_WIDE = 0x2E80  # ideographs and syllables lie from here on; each says about as much as two letters
 
 
 @dataclass(frozen=True)
 class CompressionBands:
-    """Limits for compressed size / size, by length in UTF-8 bytes.
+    """Limits for compressed bytes / letters, by number of letters.
 
-    ``whole`` lists (length, least, most) for whole documents; between two lengths the
+    ``whole`` lists (letters, least, most) for whole documents; between two lengths the
     limits are interpolated. ``chunk_least`` and ``chunk_most`` hold for chunks of
     ``chunk_bytes``; a document fails if more than half of its full chunks lie outside.
     Documents shorter than the first length have no limits: their ratio says little.
+
+    The lower limits lie between filled-in templates, log lines and shuffled word lists
+    (0.35 at 600 letters, 0.24 at 2,000, 0.22 from 8,000 on) and the most uniform real
+    prose, such as licenses and manuals (0.46 at 1,000, 0.34 at 4,000, 0.30 at 70,000).
     """
 
     whole: tuple[tuple[int, float, float], ...] = (
-        (300, 0.51, 0.90), (600, 0.51, 0.85), (1000, 0.48, 0.80), (2000, 0.445, 0.75),
-        (4000, 0.428, 0.72), (8000, 0.408, 0.70), (16000, 0.383, 0.68), (64000, 0.33, 0.66))
+        (300, 0.42, 0.90), (600, 0.38, 0.85), (1000, 0.33, 0.80), (2000, 0.27, 0.75),
+        (4000, 0.25, 0.72), (8000, 0.24, 0.70), (16000, 0.23, 0.68), (64000, 0.22, 0.66))
     chunk_bytes: int = 2048
-    chunk_least: float = 0.455
+    chunk_least: float = 0.26
     chunk_most: float = 0.75
     level: int = 3
 
-    def limits(self, n_bytes: int) -> tuple[float, float]:
+    def limits(self, n_letters: float) -> tuple[float, float]:
         lengths = [row[0] for row in self.whole]
-        k = bisect_right(lengths, n_bytes)
+        k = bisect_right(lengths, n_letters)
         if k == 0:
             return 0.0, float("inf")
         if k == len(lengths):
             return self.whole[-1][1:]
         (a, low_a, high_a), (b, low_b, high_b) = self.whole[k - 1:k + 1]
-        part = (np.log(n_bytes) - np.log(a)) / (np.log(b) - np.log(a))
+        part = (np.log(n_letters) - np.log(a)) / (np.log(b) - np.log(a))
         return low_a + part * (low_b - low_a), high_a + part * (high_b - high_a)
 
 
+def letter_bytes(text: str) -> tuple[bytes, int]:
+    """The text with one byte for each letter, and its length in letters.
+
+    A text of more than 256 different characters stays in UTF-8.
+    """
+    if text.isascii():
+        return text.encode("ascii"), len(text)
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    letters, coded = np.unique(points, return_inverse=True)
+    data = coded.astype(np.uint8).tobytes() if len(letters) <= 256 else text.encode("utf-8")
+    return data, len(points) + int(np.count_nonzero(points >= FIRST_WIDE))
+
+
 def repeated_words(words: list[bytes], width: int = 3) -> int:
     """Words that lie in a window of ``width`` words found more than once in the text."""
     grams = list(zip(*(words[k:] for k in range(width)), strict=False))
@@ -75,10 +95,12 @@ def repeated_lines(text: str) -> int:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits for a document: fewest words, largest share of repeated words, and compression bands."""
+    """Limits for a document: fewest words, largest shares of repeated words and of words with symbols,
+    and compression bands."""
 
     min_words: int = 50
     max_repeat_pct: int = 50
+    max_symbol_pct: int = 30
     bands: CompressionBands = CompressionBands()
 
     def judge(self, text: str | None) -> tuple:
@@ -91,12 +113,16 @@ class QualityRules:
         compress = zstandard.ZstdCompressor(level=bands.level).compress
         ratio = len(compress(data)) / len(data) if data else None
         full = range(0, len(data) - bands.chunk_bytes + 1, bands.chunk_bytes)
-        chunk_ratios = [len(compress(data[k:k + bands.chunk_bytes])) / bands.chunk_bytes for k in full]
-        odd = sum(not bands.chunk_least <= r <= bands.chunk_most for r in chunk_ratios)
-        least, most = bands.limits(len(data))
-        kept = not base_failed and least <= ratio <= most and 2 * odd <= len(chunk_ratios)
+        odd = 0
+        for k in full:
+            chunk, letters = letter_bytes(data[k:k + bands.chunk_bytes].decode("utf-8", "ignore"))
+            odd += not bands.chunk_least <= len(compress(chunk)) / letters <= bands.chunk_most
+        whole, letters = letter_bytes(text)
+        least, most = bands.limits(letters)
+        kept = (not base_failed and 100 * len(SYMBOL_WORDS.findall(data)) <= self.max_symbol_pct * len(words)
+                and least <= len(compress(whole)) / letters <= most and 2 * odd <= len(full))
         return (len(words), len(b"".join(words).decode("utf-8")), len(SYMBOLS.findall(text)), repeated_lines(text),
-                repeats, ratio, odd, len(chunk_ratios), base_failed, kept)
+                repeats, ratio, odd, len(full), base_failed, kept)
 
 
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -104,9 +130,10 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Counts, compression ratios and a verdict for each document.
 
     Returns the id, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words``, ``ratio`` (whole text), ``odd_chunks`` and ``n_chunks`` (full
-    chunks outside the limits, and all), ``base_failed`` (too few words, or too many of
-    them in repeated windows) and ``kept``. A null or empty text has counts of zero, no
+    ``n_repeat_words``, ``ratio`` (compressed / UTF-8 bytes of the whole text),
+    ``odd_chunks`` and ``n_chunks`` (full chunks outside the limits, and all),
+    ``base_failed`` (too few words, or too many of them in repeated windows) and ``kept``,
+    which also needs few words with symbols and compression within the bands. A null or empty text has counts of zero, no
     ratio, and is not kept. Repeated rows and null ids give a row each.
     """
     return map_rows(docs.select(id_col, text_col), lambda doc_id, text: (doc_id, *rules.judge(text)),
