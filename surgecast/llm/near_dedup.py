@@ -148,16 +148,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_pct: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                    min_pct: int = 75, slack: float = 0.08) -> DataFrame:
-    """Group documents linked by sets of ``width``-word shingles with a similarity of ``min_pct`` percent or more.
+def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int = 5, min_pct: int = 75,
+             slack: float = 0.08) -> DataFrame:
+    """Per row its id, key (of id and text) and ``n``, and the smallest id of its group with the key of that row.
 
-    Case (A-Z) doesn't matter. Returns per row the id, ``n_shingles``, ``component_id``
-    (the smallest id reachable over links, its own included) and ``kept``, true where the
-    two ids agree. A text without words has no set and no links. A null id counts as
-    larger than all others: a row without an id has no component id and is kept only if
-    no document with an id is reachable. Repeated rows share their result. ``slack`` is
-    how far below the limit a pair's estimated similarity may lie before it is ruled out.
+    The last two, ``component`` and ``first_key``, are null for rows that are alone in their group.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
@@ -168,11 +163,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     rows = docs.select(ordered_id(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), text_col)
     signatures = stored(_signatures(rows, width), "signatures")
-    # One row for each set. Its documents agree in all but their ids and keys, and any key leads to one of them.
+    # One row for each set, with the id and key of its first document.
     nodes = (signatures.where("node IS NOT NULL").groupBy("node")
-             .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("key").alias("key"),
+             .agg(F.min(F.struct("id", "key")).alias("first"), F.count("*").alias("copies"),
                   *[F.first(c).alias(c) for c in ("n", "bands", "odd")]))
-    nodes = stored(nodes.select("node", "key", "n", "bands", "odd", "id", "copies"), "nodes")
+    nodes = stored(nodes.select("node", "first.key", "n", "bands", "odd", "first.id", "copies"), "nodes")
     single = nodes.drop("id", "copies")
     shared = spark.sparkContext.broadcast(sketch_keys(single.select("bands"), width_log2(BANDS * single.count())))
 
@@ -237,18 +232,58 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     apart = F.coalesce("a_root", "a") != F.coalesce("b_root", "b")
     roots = joined(rest.where(apart).select("a", "b"))
 
-    grouped = (nodes.select("node", "id", "copies").join(roots, "node", "left")
+    grouped = (nodes.select("node", "id", "key", "copies").join(roots, "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
-    least = grouped.groupBy("root").agg(F.min("id").alias("component"))
-    found = grouped.join(least, "root").where("copies > 1 OR component < id").select("node", "component")
+    least = grouped.groupBy("root").agg(F.min(F.struct("id", "key")).alias("first"))
+    found = (grouped.join(least, "root").where("copies > 1 OR key <> first.key")
+             .select("node", F.col("first.id").alias("component"), F.col("first.key").alias("first_key")))
+    return signatures.select("id", "key", "n", "node").join(found, "node", "left").drop("node")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+                    min_pct: int = 75, slack: float = 0.08) -> DataFrame:
+    """Group documents linked by sets of ``width``-word shingles with a similarity of ``min_pct`` percent or more.
+
+    Case (A-Z) doesn't matter. Returns per row the id, ``n_shingles``, ``component_id``
+    (the smallest id reachable over links, its own included) and ``kept``, true where the
+    two ids agree. A text without words has no set and no links. A null id counts as
+    larger than all others: a row without an id has no component id and is kept only if
+    no document with an id is reachable. Repeated rows share their result. ``slack`` is
+    how far below the limit a pair's estimated similarity may lie before it is ruled out.
+    """
     component = F.nullif(F.coalesce("component", "id"), F.lit(NO_ID))
     own = F.nullif(F.col("id"), F.lit(NO_ID))
-    return (signatures.select("id", "n", "node").join(found, "node", "left")
+    return (_grouped(docs, id_col, text_col, width, min_pct, slack)
             .select(own.alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
                     own.eqNullSafe(component).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """The rows, with all their columns, of the document with the smallest id of each group."""
-    gone = near_duplicates(docs, id_col, text_col, **settings).where("NOT kept").select(ordered_id(id_col).alias("_gone"))
-    return docs.join(gone.distinct(), ordered_id(id_col) == F.col("_gone"), "left_anti")
+    """One row, with all its columns, of each group of near-duplicates: that with the smallest id.
+
+    Rows are told apart by id and text, so those that share an id or have none are judged
+    by their own text. Of equal rows any one stays. Texts without words are in no group,
+    and all their rows stay.
+    """
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "near-duplicate-rows") + "/keys"
+    (_grouped(docs, id_col, text_col, **settings).where("first_key IS NOT NULL")
+     .groupBy("key").agg((F.first("first_key") == F.col("key")).alias("first"), F.count("*").alias("copies"))
+     .where("NOT first OR copies > 1").select(F.col("key").alias("_key"), "first").write.parquet(path))
+    found = spark.read.parquet(path)
+    rows = docs.withColumn("_key", F.xxhash64(id_col, text_col))
+    single = rows.join(found, "_key", "left_anti").select(*docs.columns)
+    repeated = found.where("first").select("_key")
+    if repeated.isEmpty():
+        return single
+    # A filter of fixed size spares shuffling the other texts once more.
+    wanted = spark.sparkContext.broadcast(sketch_keys(repeated, width_log2(repeated.count()), least=1))
+
+    def maybe_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.array(batch.column(batch.num_columns - 1).to_numpy()).view(np.uint64)
+            yield batch.filter(pa.array(wanted.value(keys)))
+
+    again = rows.mapInArrow(maybe_repeated, rows.schema).join(repeated, "_key", "left_semi")
+    one = again.groupBy("_key").agg(F.first(F.struct(*docs.columns)).alias("row"))
+    return single.unionAll(one.select("row.*"))
