@@ -75,7 +75,7 @@ def run_hashes(units: np.ndarray, width: int) -> np.ndarray:
     return out[:max(0, len(units) - width + 1)]
 
 
-def _pieces(units: np.ndarray, lengths: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
+def text_pieces(units: np.ndarray, lengths: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
     """Of joined documents: each piece's first window, number of windows, and anchor."""
     none = np.zeros(0, np.int64)
     if len(units) < windows.size:
@@ -137,7 +137,7 @@ def _set_copies_aside(rows: DataFrame, folder: str) -> tuple[DataFrame, object,
 def _repeated_anchors(rows: DataFrame, firsts: DataFrame, copied, windows: Windows, width: int) -> FrequentKeys:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors = [_pieces(windows.hashes(docs), lengths, windows)[2] for _, docs, lengths in _chunks(batch, 3, windows)]
+            anchors = [text_pieces(windows.hashes(docs), lengths, windows)[2] for _, docs, lengths in _chunks(batch, 3, windows)]
             if anchors:
                 blocks, cells = [], []
                 for block, part in partial_sketch(np.concatenate(anchors), width):
@@ -163,7 +163,7 @@ def _candidates(rows: DataFrame, firsts: DataFrame, copied, windows: Windows, re
             found, contents = [], []
             for first, docs, lengths in _chunks(batch, 3, windows):
                 units = windows.hashes(docs)
-                start, count, anchor = _pieces(units, lengths, windows)
+                start, count, anchor = text_pieces(units, lengths, windows)
                 kept = check(anchor)
                 start, count, anchor = start[kept], count[kept], anchor[kept]
                 offsets = np.append(0, np.cumsum(lengths))
@@ -199,7 +199,7 @@ def _heads(new: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
 
 
-def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by anchor, in tables of about SHARD_BYTES that never part an anchor."""
     rest, size = [], 0
     for batch in batches:
@@ -253,7 +253,7 @@ def _earlier(pieces: DataFrame, match: Matcher, same_doc: bool) -> DataFrame:
             ["key", "range"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_anchors(batches):
+        for table in whole_anchors(batches):
             if (found := shard(table)) is not None:
                 yield found
 
