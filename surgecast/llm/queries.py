@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgecast.llm import (archives, bpe, decontamination, html_text, near_dedup, passage_dedup, quality, sharding,
+from surgecast.llm import (archives, bpe, decontamination, exact_dedup, html_text, near_dedup, passage_dedup, quality, sharding,
                             suffix_dedup, url_filter)
 from surgecast.session import new_run_dir
 from surgecast.sources.tables import read_table
@@ -76,6 +76,11 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stands for all its exact copies."""
+    return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages"))
