@@ -9,8 +9,8 @@ compared on their full sets, so every link is exact.
 A band shared by many nodes doesn't give all their pairs. Each node is first compared with
 the leading node of its bands only, which joins most groups. What is still outside its
 band's largest component then meets the band's nodes in other components, in blocks of
-bounded size, and only pairs whose sketches agree leave a block. The closest pair of each
-node is confirmed first, as most others then lie within one component and need no look.
+bounded size. Nodes with a likely partner there leave a block, at most one row each. Their
+full sets are compared in blocks too, and only links that join two components leave these.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from surgecast.llm.common import NO_ID, hash_words, mix, ordered_id
+from surgecast.llm.common import NO_ID, free_name, hash_words, mix, ordered_id
 from surgecast.llm.components import connected_components
 from surgecast.llm.repeats import run_hashes
 from surgecast.llm.sketch import sketch_keys, width_log2
@@ -32,7 +32,8 @@ from surgecast.session import new_run_dir
 BANDS, BAND_ROWS = 32, 4  # a pair of similarity 0.75 shares no band once in 200,000 times
 SAMPLES = 4 * BANDS * BAND_ROWS  # the odd sketch folds all, the bands take the first quarter
 SKETCH_LONGS = 32
-BLOCK = 4096  # nodes of a band that are compared with each other at a time
+BLOCK = 4096  # nodes of a band whose sketches are compared at a time
+BLOCK_SHINGLES = 2_000_000  # shingles of a band that are compared at a time, 16 MB
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _FACTORS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -101,33 +102,72 @@ def _likely(a: str, b: str, min_pct: int, slack: float) -> Column:
     return (100 * small >= min_pct * large) & (differing <= most_differing_bits(min_pct / 100 - slack))
 
 
-def _likely_in_block(min_pct: int, slack: float) -> Callable[[pa.Table], pa.Table]:
-    """Pairs that ``_likely`` holds for, of one node outside the band's main component and one of another component."""
+def _partners(rows: pa.Table, part: np.ndarray, min_pct: int, slack: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """For a row of a block and a choice of others, those that ``_likely`` holds for and that are elsewhere in ``part``."""
     most = most_differing_bits(min_pct / 100 - slack)
+    odd = rows["odd"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_LONGS)
+    bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    n, block = rows["n"].to_numpy(), rows["block"].to_numpy()
+    halves = rows["low"][0] != rows["high"][0]  # each half is compared with itself elsewhere
+    band = rows["band"][0].as_py()
+
+    def likely(x: int, among: np.ndarray) -> np.ndarray:
+        others = among & (part != part[x]) & (100 * np.minimum(n, n[x]) >= min_pct * np.maximum(n, n[x]))
+        others = np.flatnonzero(others & (block != block[x]) if halves else others)
+        others = others[np.bitwise_count(odd[others] ^ odd[x]).sum(axis=1, dtype=np.int64) <= most]
+        # Pairs meet in each of their common bands, and count in the first of these only.
+        first = np.argmax(bands[others] == bands[x], axis=1)
+        return others[bands[x][first] == band]
+
+    return likely
+
 
+def _likely_in_block(min_pct: int, slack: float) -> Callable[[pa.Table], pa.Table]:
+    """Nodes of a likely pair of one node outside the band's main component and one of another component."""
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
-        odd = rows["odd"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_LONGS)
-        bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
-        n, block, outside = (rows[c].to_numpy() for c in ("n", "block", "outside"))
         root = rows["root"].combine_chunks().dictionary_encode().indices.to_numpy()
-        halves = rows["low"][0] != rows["high"][0]  # each half has been compared with itself elsewhere
-        todo = ~outside  # a pair of two outside nodes comes up at the later one only
-        a, b, bits = [], [], [np.empty(0, np.int64)]
+        likely = _partners(rows, root, min_pct, slack)
+        outside = rows["outside"].to_numpy()
+        todo, found = ~outside, np.zeros(len(root), bool)  # a pair of two outside nodes comes up at the later one only
         for x in np.flatnonzero(outside):
-            others = todo & (root != root[x]) & (100 * np.minimum(n, n[x]) >= min_pct * np.maximum(n, n[x]))
-            others = np.flatnonzero(others & (block != block[x]) if halves else others)
-            differing = np.bitwise_count(odd[others] ^ odd[x]).sum(axis=1, dtype=np.int64)
-            found = np.flatnonzero(differing <= most)
-            # Pairs meet in each of their common bands, and leave the first of these only.
-            first = np.argmax(bands[others[found]] == bands[x], axis=1)
-            found = found[bands[x][first] == rows["band"][0].as_py()]
-            a.append(np.full(len(found), x))
-            b.append(others[found])
-            bits.append(differing[found])
+            others = likely(x, todo)
+            found[others] = True
+            found[x] |= len(others) > 0
+            todo[x] = True
+        return rows.select(["band", "node"]).filter(pa.array(found))
+
+    return run
+
+
+def _links_in_block(min_pct: int, slack: float) -> Callable[[pa.Table], pa.Table]:
+    """Links between full sets that join two components, fewer than there are nodes."""
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        part = rows["root"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        likely, n = _partners(rows, part, min_pct, slack), rows["n"].to_numpy()
+        shingles = np.frombuffer(b"".join(rows["shingles"].to_pylist()), np.uint64)
+        known, shingles = np.unique(shingles, return_inverse=True)
+        ends = np.cumsum(n)
+        mine, todo, a, b = np.zeros(len(known), bool), np.zeros(len(n), bool), [], []
+        for x in range(len(n)):
+            others = likely(x, todo)
             todo[x] = True
-        ends = [rows["node"].take(pa.array(np.concatenate([*side, np.empty(0, np.int64)]), pa.int64())) for side in (a, b)]
-        return pa.table([*ends, np.concatenate(bits)], names=["a", "b", "bits"])
+            if not len(others):
+                continue
+            own = shingles[ends[x] - n[x]:ends[x]]
+            mine[own] = True
+            begins = np.cumsum(n[others]) - n[others]
+            at = np.repeat(ends[others] - n[others] - begins, n[others]) + np.arange(n[others].sum())
+            common = np.add.reduceat(mine[shingles[at]].astype(np.int64), begins)
+            mine[own] = False
+            linked = others[100 * common >= min_pct * (n[x] + n[others] - common)]
+            parts, first = np.unique(part[linked], return_index=True)
+            a += [x] * len(first)
+            b += linked[first].tolist()
+            part[np.isin(part, parts)] = part[x]
+        nodes = rows["node"].combine_chunks()
+        return pa.table([nodes.take(pa.array(side, pa.int64())) for side in (a, b)], names=["a", "b"])
 
     return run
 
@@ -148,8 +188,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_pct: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary")
 
 
+def _in_blocks(members: DataFrame, *more: Column) -> GroupedData:
+    """Members of a band dealt to its ``blocks``, and grouped so that each two blocks meet once."""
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", other)
+            .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "node", "root", "n", "odd", "bands", *more).groupBy("band", "low", "high"))
+
+
 def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int = 5, min_pct: int = 75,
-             slack: float = 0.08) -> DataFrame:
+             slack: float = 0.1) -> DataFrame:
     """Per row its id, key (of id and text) and ``n``, and the smallest id of its group with the key of that row.
 
     The last two, ``component`` and ``first_key``, are null for rows that are alone in their group.
@@ -181,6 +229,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int = 5, min_pc
     members = single.mapInArrow(shared_bands, "band long, node binary")
     several = members.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
     members = stored(members.join(several.drop("last"), "band"), "members")
+    shared.unpersist()
 
     # The sets of all nodes that share a band; a filter of fixed size spares shuffling the other texts.
     profiles = stored(single.join(members.select("node").distinct(), "node", "left_semi"), "profiles")
@@ -197,6 +246,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int = 5, min_pc
 
     sets = stored(rows.mapInArrow(full_sets, "node binary, shingles binary")
                   .join(profiles.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
+    wanted.unpersist()
 
     def profile(name: str) -> DataFrame:
         return profiles.select(F.col("node").alias(name), F.struct("n", "odd").alias(f"of_{name}"))
@@ -206,31 +256,21 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int = 5, min_pc
     roots = connected_components(_confirmed(tried.select("a", "b"), sets, min_pct))
 
     placed = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    placed = placed.join(profiles.select("node", "n", "odd", "bands"), "node")
+    main = F.max(F.struct("count", "root"))["root"]
     bands = (placed.groupBy("band", "root").count().groupBy("band")
-             .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("parts"),
-                  F.ceil(F.sum("count") / BLOCK).alias("blocks")).where("parts > 1").drop("parts"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocks = (placed.join(bands, "band").join(profiles.select("node", "n", "odd", "bands"), "node")
-              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", other)
-              .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                      "block", "node", "root", (F.col("root") != F.col("main")).alias("outside"), "n", "odd",
-                      "bands"))
-    rest = blocks.groupBy("band", "low", "high").applyInArrow(_likely_in_block(min_pct, slack),
-                                                              "a binary, b binary, bits long")
-    rest = stored(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "bits").distinct(), "rest")
-
-    def joined(pairs: DataFrame) -> DataFrame:
-        """The components after the links among these pairs; those known enter with one link for each node."""
-        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        return connected_components(_confirmed(pairs, sets, min_pct).unionByName(known))
-
-    closest = (rest.unionByName(rest.select(F.col("b").alias("a"), F.col("a").alias("b"), "bits"))
-               .groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b")))
-    roots = joined(closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    for end in ("a", "b"):
-        rest = rest.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
-    apart = F.coalesce("a_root", "a") != F.coalesce("b_root", "b")
-    roots = joined(rest.where(apart).select("a", "b"))
+             .agg(main.alias("main"), F.count("*").alias("parts"), F.ceil(F.sum("count") / BLOCK).alias("blocks"))
+             .where("parts > 1").drop("parts"))
+    outside = (F.col("root") != F.col("main")).alias("outside")
+    likely = stored(_in_blocks(placed.join(bands, "band"), outside)
+                    .applyInArrow(_likely_in_block(min_pct, slack), "band long, node binary").distinct(), "likely")
+    compared = placed.join(likely, ["band", "node"])
+    bands = compared.groupBy("band").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    links = _in_blocks(compared.join(bands, "band").join(sets, "node"), F.col("shingles")).applyInArrow(
+        _links_in_block(min_pct, slack), "a binary, b binary")
+    # Components known so far enter with one link for each node.
+    known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    roots = connected_components(links.unionByName(known))
 
     grouped = (nodes.select("node", "id", "key", "copies").join(roots, "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
@@ -241,7 +281,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int = 5, min_pc
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                    min_pct: int = 75, slack: float = 0.08) -> DataFrame:
+                    min_pct: int = 75, slack: float = 0.1) -> DataFrame:
     """Group documents linked by sets of ``width``-word shingles with a similarity of ``min_pct`` percent or more.
 
     Case (A-Z) doesn't matter. Returns per row the id, ``n_shingles``, ``component_id``
@@ -250,6 +290,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     larger than all others: a row without an id has no component id and is kept only if
     no document with an id is reachable. Repeated rows share their result. ``slack`` is
     how far below the limit a pair's estimated similarity may lie before it is ruled out.
+    Bands and sketches together miss about one in 100,000 pairs of a similarity of 0.75, and
+    fewer above it.
     """
     component = F.nullif(F.coalesce("component", "id"), F.lit(NO_ID))
     own = F.nullif(F.col("id"), F.lit(NO_ID))
@@ -271,9 +313,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
      .groupBy("key").agg((F.first("first_key") == F.col("key")).alias("first"), F.count("*").alias("copies"))
      .where("NOT first OR copies > 1").select(F.col("key").alias("_key"), "first").write.parquet(path))
     found = spark.read.parquet(path)
-    rows = docs.withColumn("_key", F.xxhash64(id_col, text_col))
-    single = rows.join(found, "_key", "left_anti").select(*docs.columns)
-    repeated = found.where("first").select("_key")
+    key = free_name(docs, "_key")
+    found = found.withColumnRenamed("_key", key)
+    rows = docs.withColumn(key, F.xxhash64(id_col, text_col))
+    single = rows.join(found, key, "left_anti").select(*docs.columns)
+    repeated = found.where("first").select(key)
     if repeated.isEmpty():
         return single
     # A filter of fixed size spares shuffling the other texts once more.
@@ -284,6 +328,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
             keys = np.array(batch.column(batch.num_columns - 1).to_numpy()).view(np.uint64)
             yield batch.filter(pa.array(wanted.value(keys)))
 
-    again = rows.mapInArrow(maybe_repeated, rows.schema).join(repeated, "_key", "left_semi")
-    one = again.groupBy("_key").agg(F.first(F.struct(*docs.columns)).alias("row"))
+    again = rows.mapInArrow(maybe_repeated, rows.schema).join(repeated, key, "left_semi")
+    one = again.groupBy(key).agg(F.first(F.struct(*docs.columns)).alias("row"))
     return single.unionAll(one.select("row.*"))
