@@ -19,6 +19,14 @@ def ordered_id(column: str) -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_rows(df: DataFrame, fn: Callable[..., tuple], schema: str) -> DataFrame:
     """One output row per input row: ``fn`` gets the row's values and returns the output values.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgecast.llm.common import hash_words, mix, plain_words
+from surgecast.llm.common import free_name, hash_words, mix, plain_words
 
 # Six selected positions each; a replaced word leaves some seeds around it intact.
 MASKS = ("111111", "11011011", "1100101011")
@@ -118,5 +118,6 @@ def document_key(id_col: str = "doc_id", text_col: str = "text"):
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The documents that repeat no benchmark item; takes the settings of ``find_contamination``."""
     id_col, text_col = settings.get("id_col", "doc_id"), settings.get("text_col", "text")
-    found = find_contamination(docs, benchmark, **settings).select(F.col("row_key").alias("_key")).distinct()
-    return docs.join(found, document_key(id_col, text_col) == F.col("_key"), "left_anti")
+    key = free_name(docs, "_key")
+    found = find_contamination(docs, benchmark, **settings).select(F.col("row_key").alias(key)).distinct()
+    return docs.join(found, document_key(id_col, text_col) == F.col(key), "left_anti")

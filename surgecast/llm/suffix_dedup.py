@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgecast.llm.common import map_rows
+from surgecast.llm.common import free_name, map_rows
 from surgecast.llm.repeats import Windows, covered_units, find_repeats
 from surgecast.llm.suffix_array import permuted_prefixes, suffix_array
 
@@ -85,6 +85,7 @@ def trim_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield (pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
                    .filter(pa.array([bool(t.strip()) for t in texts], pa.bool_())))
 
-    key = F.xxhash64(id_col, text_col).alias("_key")
-    rows = docs.select("*", key).join(ranges.withColumnsRenamed({"key": "_key", "ranges": "_ranges"}), "_key", "left")
-    return rows.select(*docs.columns, "_ranges").mapInArrow(run, docs.schema)
+    key, found = free_name(docs, "_key"), free_name(docs, "_ranges")
+    rows = docs.withColumn(key, F.xxhash64(id_col, text_col)).join(
+        ranges.withColumnsRenamed({"key": key, "ranges": found}), key, "left")
+    return rows.select(*docs.columns, found).mapInArrow(run, docs.schema)
