@@ -124,7 +124,7 @@ def base_grid(zips: DataFrame, spine: Spine, num_partitions: int | None = None)
                            *ZIP_ATTRIBUTES)
 
 
-def _contributions(feeds: Feeds, width_hours: int) -> DataFrame:
+def event_contributions(feeds: Feeds, width_hours: int) -> DataFrame:
     """Distinct valid events of all feeds projected onto shared contribution columns."""
     one = F.lit(1)
     ws = window_start("timestamp", width_hours).alias("window_start")
@@ -167,7 +167,7 @@ def sparse_cell_features(feeds: Feeds, width_hours: int = 6) -> DataFrame:
     before the shuffle, so a hot zip or window is combined map-side.
     Null aggregates (e.g. a mean over no rows) stay null here.
     """
-    c = _contributions(feeds, width_hours)
+    c = event_contributions(feeds, width_hours)
     return c.groupBy(*CELL).agg(
         F.count("ems_event").alias("ems_dispatch_count"),
         F.avg("ems_naloxone").alias("ems_naloxone_rate"),

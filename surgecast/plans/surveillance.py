@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgecast.functions.columns import window_start
+from surgecast.operators import alerts as A
 from surgecast.operators import grid as G
 from surgecast.operators import labels as L
 from surgecast.operators import spatial as S
 from surgecast.operators import temporal as TF
-from surgecast.operators.ingest import all_present
+from surgecast.operators.ingest import all_present, valid_distinct
 from surgecast.plans.inputs import load_feeds, load_zips
 from surgecast.schemas import FEED_BY_SOURCE
 from surgecast.sources.sinks import write_parquet
@@ -226,6 +227,17 @@ def feature_matrix_build(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(path)
 
 
+def surge_alerts(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
+    """All surge alerts of monitored zips, worked out in one run over the stored events."""
+    feeds = load_feeds(spark, data_dir).by_source()
+    events = [valid_distinct(feeds[s], FEED_BY_SOURCE[s]).select("zip_code", "timestamp", F.lit(s).alias("source"))
+              for s in A.SIGNAL_WEIGHTS]
+    cells = A.signal_cells(events[0].unionAll(events[1]), "source").checkpoint()
+    first = cells.agg(F.min("window_start")).first()[0]
+    monitored = cells.join(load_zips(spark, data_dir).select("zip_code"), "zip_code", "left_semi")
+    return A.surge_alerts(monitored, F.lit(first).cast("timestamp"), k)
+
+
 def neighbor_surge_lift(spark: SparkSession, data_dir: str, label: str = "target_24h") -> DataFrame:
     """Does a surge spread? Share of cells that surge when a neighbour surged in the
     previous window, against the share when none did, and their ratio (lift).
