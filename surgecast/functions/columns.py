@@ -81,3 +81,14 @@ def weekday_monday0(ts: str | Column) -> Column:
     """UTC weekday with Monday = 0 (1970-01-01 was a Thursday, weekday 3)."""
     days = F.floor(epoch_micros(ts) / F.lit(86_400_000_000))
     return F.pmod(days + F.lit(3), F.lit(7)).cast("int")
+
+
+def correlation(x: str | Column, y: str | Column) -> Column:
+    """Pearson correlation over rows where neither side is null or NaN (an aggregate).
+
+    Null with fewer than two such rows, or where either side has one value only.
+    """
+    x, y = col_(x).cast("double"), col_(y).cast("double")
+    both = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+    x, y = F.when(both, x), F.when(both, y)
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

@@ -62,6 +62,16 @@ DRUG_LABELS = {
     "Psychostimulants with abuse potential (T43.6)": "Stimulants (mainly methamphetamine)",
 }
 
+# Names of the six drug categories in plain words.
+PLAIN_DRUG_NAMES = {
+    "Natural & semi-synthetic opioids (T40.2)": "Prescription Painkillers (Oxy, Hydro)",
+    "Heroin (T40.1)": "Heroin",
+    "Synthetic opioids, excl. methadone (T40.4)": "Fentanyl & Synthetic Opioids",
+    "Methadone (T40.3)": "Methadone",
+    "Cocaine (T40.5)": "Cocaine",
+    "Psychostimulants with abuse potential (T43.6)": "Methamphetamine & Stimulants",
+}
+
 CLEAN_COLUMNS = ("state_abbr", "state_name", "year", "month", "month_num", "date", "period", "indicator",
                  "death_count", "pct_complete", "predicted_value")
 
@@ -87,11 +97,11 @@ def clean_monthly(raw: DataFrame, indicators=TRACKED_INDICATORS) -> DataFrame:
             .where(F.col("death_count").isNotNull()))
 
 
-def drug_label(c: str | Column = "indicator") -> Column:
+def drug_label(c: str | Column = "indicator", labels: dict[str, str] = DRUG_LABELS) -> Column:
     """Display name of an indicator; unknown values pass through."""
     c = F.col(c) if isinstance(c, str) else c
     pairs = []
-    for raw, label in DRUG_LABELS.items():
+    for raw, label in labels.items():
         pairs += [F.lit(raw), F.lit(label)]
     return F.coalesce(F.try_element_at(F.create_map(*pairs), c), c)
 
@@ -176,6 +186,34 @@ def state_rates_per_100k(clean: DataFrame, populations: DataFrame, year: int | N
                          .alias("rate_per_100k"))
 
 
+def state_rates_trend(clean: DataFrame, populations: DataFrame) -> DataFrame:
+    """The rates of ``state_rates_per_100k`` for every year with a December."""
+    rows = _december(_total_12m(clean)).where(~F.col("state_abbr").isin("US", "YC"))
+    joined = rows.join(populations.select("state_abbr", "population"), "state_abbr", "left")
+    rate = round_half_even(F.try_divide("death_count", F.col("population")) * 100000, 1)
+    return joined.select("state_abbr", "state_name", "year", "death_count", "population", rate.alias("rate_per_100k"))
+
+
+def leading_drug_by_state(clean: DataFrame) -> DataFrame:
+    """The drug with the most December deaths of each state and year, and whether the year before had another.
+
+    Ties go to the first name. The change is null where the year before has no row, also
+    where an earlier year has one.
+    """
+    rows = _december(clean).where((F.col("period") == PERIOD_12M) & ~F.col("state_abbr").isin("US", "YC"))
+    name = F.when(F.col("indicator").isin(*PLAIN_DRUG_NAMES), drug_label(labels=PLAIN_DRUG_NAMES))
+    total = F.max(F.when(F.col("indicator") == TOTAL, F.col("death_count")))
+    leading = rows.withColumn("drug_name", name).groupBy("state_abbr", "year").agg(
+        F.min(F.when(F.col("drug_name").isNotNull(), F.struct((-F.col("death_count")).alias("fewer"), "drug_name"))).alias("top"),
+        total.alias("total")).where("top IS NOT NULL")
+    by_year = Window.partitionBy("state_abbr").orderBy("year").rangeBetween(-1, -1)
+    return leading.select(
+        "state_abbr", "year", "top.drug_name", (-F.col("top.fewer")).alias("deaths"),
+        F.try_divide(-100 * F.col("top.fewer"), "total").alias("share_pct"),
+        F.first("top.drug_name").over(by_year).alias("previous_drug")).withColumn(
+        "changed", F.col("drug_name") != F.col("previous_drug"))
+
+
 def _ranked(df: DataFrame, order: list[Column], k: int | None) -> DataFrame:
     """Order a small result and number it from 1 (top-k when ``k`` is given)."""
     if k is not None:

@@ -112,3 +112,13 @@ def drug_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
 def top10_state_share(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Share of state deaths in the ten states with the most deaths."""
     return MO.top10_state_share(cleaned_monthly(spark, data_dir), year)
+
+
+def state_rates_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per 100,000 residents by state for every December."""
+    return MO.state_rates_trend(cleaned_monthly(spark, data_dir), _populations(spark, data_dir))
+
+
+def leading_drug_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drug involved in most deaths by state and year, in plain words, and when it changed."""
+    return MO.leading_drug_by_state(cleaned_monthly(spark, data_dir))

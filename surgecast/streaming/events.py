@@ -18,10 +18,12 @@ from surgecast.streaming.sources import read_stream
 
 def run_event_stream(spark: SparkSession, feed_paths: dict[str, str], sources: tuple[str, ...],
                      handle: Callable[[DataFrame, int], None], run_dir: str, max_files_per_trigger: int | None = None,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, forget_after: str | None = None) -> StreamingQuery:
     """Start, or resume, a stream that hands each micro-batch's new valid events to ``handle``.
 
-    Repeats are recognised over the whole stream, however late they come. ``handle`` gets the
+    Repeats are recognised over the whole stream, however late they come. Where micro-batches
+    come in order of ``received_at``, ``forget_after`` bounds what must be remembered: a repeat
+    has the ``received_at`` of its original, so rows received that long ago can't come again. ``handle`` gets the
     feeds' columns side by side, with the feed's name in ``_source``, and the number of the
     micro-batch. It must give the same result when a micro-batch is run again.
     """
@@ -32,6 +34,9 @@ def run_event_stream(spark: SparkSession, feed_paths: dict[str, str], sources: t
         parts.append(rows.where(all_present(feed.required)).withColumn(SOURCE, F.lit(source)))
     events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
+    if forget_after:
+        events = events.withWatermark("received_at", forget_after)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:

@@ -256,3 +256,28 @@ def test_missing_parquet_table_reads_as_typed_empty_frame(spark, tmp_path):
     assert df.count() == 0 and df.schema == STATE_POPULATIONS
     with pytest.raises(Exception):
         read_parquet(spark, str(tmp_path / "absent.parquet"), STATE_POPULATIONS)
+
+
+def _december(spark, rows):
+    """Cleaned December rows from (state, year, indicator, deaths); made up for the tests."""
+    columns = "state_abbr string, state_name string, year int, month string, period string, indicator string, death_count double"
+    return spark.createDataFrame([(s, s, y, "December", MO.PERIOD_12M, i, float(d)) for s, y, i, d in rows], columns)
+
+
+def test_leading_drug_with_ties_and_a_missing_year(spark):
+    heroin, cocaine, total = "Heroin (T40.1)", "Cocaine (T40.5)", MO.TOTAL
+    rows = [("OH", 2018, heroin, 50), ("OH", 2018, cocaine, 50), ("OH", 2018, total, 400), ("OH", 2018, total, 200),
+            ("OH", 2019, heroin, 70), ("OH", 2019, cocaine, 5), ("OH", 2019, total, 0),
+            ("OH", 2021, heroin, 9), ("OH", 2022, heroin, 9), ("US", 2018, heroin, 9), ("UT", 2018, total, 9)]
+    got = sorted(tuple(r) for r in MO.leading_drug_by_state(_december(spark, rows)).collect())
+    assert got == [("OH", 2018, "Cocaine", 50.0, 12.5, None, None), ("OH", 2019, "Heroin", 70.0, None, "Cocaine", True),
+                   ("OH", 2021, "Heroin", 9.0, None, None, None), ("OH", 2022, "Heroin", 9.0, None, "Heroin", False)]
+
+
+def test_state_rates_of_each_year(spark, small_dir):
+    trend = statistics.state_rates_trend(spark, small_dir)
+    years = [r.year for r in trend.select("year").distinct().collect()]
+    assert len(years) > 3
+    for year in years:
+        one = statistics.state_rates_per_100k(spark, small_dir, year)
+        assert sorted(map(str, trend.where(trend.year == year).drop("year").collect())) == sorted(map(str, one.collect()))
