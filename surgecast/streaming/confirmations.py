@@ -23,7 +23,7 @@ from surgecast.streaming.sources import batch_path
 LATEST_DAYS = 14
 DAY_US = 24 * HOUR_US
 CALL_COLUMNS = ("zip_code", "at", "event_type", "outcome")
-EVENTS = f"zip_code string, at long, event_type string, outcome string, {SOURCE} string, batch_id int, day long"
+EVENTS = f"zip_code string, at long, event_type string, outcome string, {SOURCE} string, batch_id int"
 SETTLED = "zip_code string, at long, event_type string, outcome string, ed_visits bigint, minutes_to_ed double"
 
 
@@ -33,11 +33,11 @@ def in_time(events: DataFrame) -> DataFrame:
 
 
 def _matched(events: DataFrame, start: int, end: int | None = None) -> DataFrame:
-    """Results of the calls from ``start`` to before ``end``; only days that can matter are read."""
-    events = events.where((F.col("day") >= start // DAY_US) & (F.col("at") >= start))
+    """Results of the calls from ``start`` to before ``end``; files with other times only are skipped."""
+    events = events.where(F.col("at") >= start)
     calls = events.where(F.col(SOURCE) == "EMS")
     if end is not None:
-        events = events.where((F.col("day") <= end // DAY_US + 1) & (F.col("at") <= end + CONFIRMATION_HOURS * HOUR_US))
+        events = events.where(F.col("at") <= end + CONFIRMATION_HOURS * HOUR_US)
         calls = calls.where(F.col("at") < end)
     return confirmed_calls(calls.select(*CALL_COLUMNS), events.where(F.col(SOURCE) == "ED").select("zip_code", "at"))
 
@@ -66,10 +66,9 @@ def run_confirmation_stream(spark: SparkSession, feed_paths: dict[str, str], zip
     events_path = join_path(run_dir, "events")
 
     def update(events: DataFrame, batch_id: int) -> None:
-        at = F.unix_micros("timestamp")
         kept = in_time(events).join(zips.select("zip_code").distinct(), "zip_code", "left_semi")
-        (kept.select("zip_code", at.alias("at"), "event_type", "outcome", SOURCE, F.floor(at / DAY_US).alias("day"))
-         .write.mode("overwrite").partitionBy("day").parquet(batch_path(events_path, batch_id)))
+        (kept.select("zip_code", F.unix_micros("timestamp").alias("at"), "event_type", "outcome", SOURCE)
+         .repartitionByRange("at").write.mode("overwrite").parquet(batch_path(events_path, batch_id)))
         start, received = _settled_until(spark, run_dir, batch_id), events.agg(F.max(F.unix_micros("received_at"))).first()[0]
         end = start
         if received is not None:  # whole days at a time, so that few micro-batches settle anything
