@@ -102,8 +102,8 @@ def message_metrics(judged: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(judged: DataFrame, source: str) -> DataFrame:
-    """Valid messages of one feed as typed rows with the feed's schema.
+def typed_rows(judged: DataFrame, source: str, *keep: str) -> DataFrame:
+    """Valid messages of one feed as typed rows with the feed's schema, and the columns to ``keep``.
 
     ``timestamp`` is ISO text without a zone, read in the session time zone (UTC).
     Optional fields that do not convert become null.
@@ -120,9 +120,9 @@ def typed_rows(judged: DataFrame, source: str) -> DataFrame:
             cols.append(F.try_to_timestamp(text).alias(name))
         else:
             cols.append(F.try_variant_get(v, f"$.{name}", dtype.simpleString()).alias(name))
-    return judged.where((F.col("source") == source) & (F.col("verdict") == "OK")).select(*cols)
+    return judged.where((F.col("source") == source) & (F.col("verdict") == "OK")).select(*cols, *keep)
 
 
-def message_rejects(judged: DataFrame) -> DataFrame:
+def message_rejects(judged: DataFrame, *keep: str) -> DataFrame:
     return judged.where(F.col("verdict") != "OK").select(
-        "msg_id", "payload", "received_at", F.col("verdict").alias("_error"), F.col("source").alias("_source"))
+        "msg_id", "payload", "received_at", F.col("verdict").alias("_error"), F.col("source").alias("_source"), *keep)

@@ -24,14 +24,16 @@ def json_table_rows(payloads: DataFrame, body_col: str = "body", keep: tuple[str
     """Rows of JSON array-of-arrays bodies as ``map<header, value>`` (header row first).
 
     Values belong to the header at their position: a short row has nulls at its end, and
-    values beyond the header have no name and are left out. Output: the ``keep`` columns,
+    values beyond the header have no name and are left out. So are values under a null name,
+    and those of a repeated name but for its first place. Output: the ``keep`` columns,
     ``row_index`` (1-based, after the header) and ``fields``.
     """
     parsed = payloads.select(*keep, F.from_json(F.col(body_col), "array<array<string>>").alias("_t"))
     exploded = parsed.select(*keep, F.col("_t")[0].alias("_header"), F.posexplode(F.col("_t")).alias("_pos", "_row"))
     rows = exploded.where((F.col("_pos") > 0) & F.col("_row").isNotNull())
-    values = F.transform("_header", lambda _, i: F.get("_row", i))
-    return rows.select(*keep, F.col("_pos").alias("row_index"), F.map_from_arrays("_header", values).alias("fields"))
+    pairs = F.transform("_header", lambda name, i: F.struct(name.alias("name"), F.get("_row", i).alias("value")))
+    named = F.filter(pairs, lambda p, i: F.array_position("_header", p["name"]) == i + 1)
+    return rows.select(*keep, F.col("_pos").alias("row_index"), F.map_from_entries(named).alias("fields"))
 
 
 # XML answer layout: rows <r> of cells <c l="label" v="value"/>, at any depth.

@@ -3,9 +3,11 @@
 Messages are grouped by (source, payload) in a first-seen streaming aggregation
 (see ``firstseen``) whose checkpointed state has no time limit, so a redelivery is
 recognised however late it arrives; copies are combined before the shuffle. Each
-micro-batch judges the messages it sees for the first time (with the smallest
-msg_id and earliest receive time among the copies in that batch) and writes typed
+micro-batch judges the messages it sees for the first time and writes typed
 valid rows per feed, rejects and verdict counts into folders keyed by batch id.
+A row is written once. Where copies come in later micro-batches, the smallest msg_id and
+earliest receive time are stored beside the rows, and ``stored_rows`` and
+``stored_rejects`` put them in place.
 A second query keeps running totals of messages received per source.
 """
 
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgecast.operators import messages as M
-from surgecast.schemas import FEED_MESSAGES, FEEDS
+from surgecast.schemas import FEED_BY_SOURCE, FEED_MESSAGES, FEEDS
 from surgecast.session import join_path
 from surgecast.streaming.feeds import _read_or_empty
 from surgecast.streaming import firstseen as FS
@@ -26,6 +28,9 @@ from surgecast.streaming.sources import batch_path, read_stream
 REJECT_SCHEMA = "msg_id bigint, payload string, received_at timestamp, _error string, _source string"
 
 
+MESSAGE = "_message"  # names a distinct message in the stored rows
+
+
 def _judge(new_messages: DataFrame) -> DataFrame:
     return (new_messages.withColumn(M.VARIANT, F.try_parse_json("payload"))
             .withColumn("verdict", M.verdict()).drop(M.VARIANT))
@@ -36,11 +41,14 @@ def _write_outputs(out_dir: str):
         grouped = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             FS.check_batch_time(grouped, join_path(out_dir, "batch_ts"), batch_id)
-            judged = _judge(FS.new_keys(grouped)).persist(StorageLevel.MEMORY_AND_DISK)
+            rows = grouped.withColumn(MESSAGE, F.md5(F.to_json(F.struct("source", "payload"))))
+            (rows.where(F.col(FS.FIRST) < F.col(FS.LAST)).select(MESSAGE, "msg_id", "received_at")
+             .write.mode("overwrite").parquet(batch_path(join_path(out_dir, "later_copies"), batch_id)))
+            judged = _judge(FS.new_keys(rows)).persist(StorageLevel.MEMORY_AND_DISK)
             for f in FEEDS:
-                M.typed_rows(judged, f.source).write.mode("overwrite").parquet(
+                M.typed_rows(judged, f.source, MESSAGE).write.mode("overwrite").parquet(
                     batch_path(join_path(out_dir, "valid", f.table), batch_id))
-            M.message_rejects(judged).write.mode("overwrite").parquet(
+            M.message_rejects(judged, MESSAGE).write.mode("overwrite").parquet(
                 batch_path(join_path(out_dir, "rejects"), batch_id))
             (judged.groupBy("source").agg(F.count_if(F.col("verdict") == "OK").alias("valid"),
                                           F.count_if(F.col("verdict") != "OK").alias("dead_letter"))
@@ -74,6 +82,29 @@ def run_message_stream(spark: SparkSession, messages_path: str, out_dir: str, ch
     return handles
 
 
+def _with_later_copies(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
+    """The rows with the least msg_id and receive time of all copies so far."""
+    copies = (_read_or_empty(spark, join_path(out_dir, "later_copies"), f"{MESSAGE} string, msg_id bigint, received_at timestamp")
+               .groupBy(MESSAGE).agg(F.min("msg_id").alias("_least_msg_id"), F.min("received_at").alias("_least_received_at")))
+    joined = rows.join(copies, MESSAGE, "left")
+    least = {c: F.least(c, f"_least_{c}") for c in ("msg_id", "received_at") if c in rows.columns}
+    return joined.withColumns(least).select(*[c for c in rows.columns if c != MESSAGE])
+
+
+def stored_rows(spark: SparkSession, out_dir: str, source: str) -> DataFrame:
+    """The typed valid rows of one feed so far, equal to those of the batch job."""
+    feed = FEED_BY_SOURCE[source]
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in feed.schema.fields)
+    rows = _read_or_empty(spark, join_path(out_dir, "valid", feed.table), f"{fields}, {MESSAGE} string")
+    return _with_later_copies(spark, rows, out_dir)
+
+
+def stored_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected messages so far, equal to those of the batch job."""
+    rows = _read_or_empty(spark, join_path(out_dir, "rejects"), f"{REJECT_SCHEMA}, {MESSAGE} string")
+    return _with_later_copies(spark, rows, out_dir)
+
+
 def message_stream_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per-source metrics (null source is its own group) over everything processed so far."""
     arrivals = _read_or_empty(spark, join_path(out_dir, "arrivals"), "source string, received bigint, batch_id int",

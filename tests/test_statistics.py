@@ -281,3 +281,9 @@ def test_state_rates_of_each_year(spark, small_dir):
     for year in years:
         one = statistics.state_rates_per_100k(spark, small_dir, year)
         assert sorted(map(str, trend.where(trend.year == year).drop("year").collect())) == sorted(map(str, one.collect()))
+
+
+def test_repeated_and_null_names_in_a_payload_header(spark):
+    bodies = ['[["a", null, "b", "a"], ["1", "2", "3", "4"], ["5"]]', '[["a"], ["6"]]', '[[null], ["7"]]']
+    rows = json_table_rows(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()
+    assert sorted((r.fields for r in rows), key=str) == [{"a": "1", "b": "3"}, {"a": "5", "b": None}, {"a": "6"}, {}]

@@ -76,19 +76,24 @@ def test_cell_count_stream_equals_batch(spark, scratch_dir):
     assert streamed.exceptAll(batch).count() == 0
 
 
-def test_message_stream_equals_batch(spark, scratch_dir):
+def test_message_stream_equals_batch_across_restart(spark, scratch_dir):
     payload = '{{"timestamp": "2024-01-01T0{h}:00:00", "zip_code": "1", "icd10_code": "F11.20", "disposition": "x"}}'
-    rows1 = [(i, "ED", payload.format(h=i % 5), T0) for i in range(10)]
-    rows2 = [(100 + i, "ED", payload.format(h=i % 7), T0) for i in range(10)] + [(200, None, "{}", T0)]
-    folder = os.path.join(scratch_dir, "feed_messages.parquet")
-    _write_parts(spark, folder, [rows1, rows2], FEED_MESSAGES)
-    out = os.path.join(scratch_dir, "out")
-    for h in MS.run_message_stream(spark, folder, out, os.path.join(scratch_dir, "ckpt"), max_files_per_trigger=1):
-        h.awaitTermination()
+    later = T0 + dt.timedelta(hours=9)
+    rows = [(i + 50, "ED", payload.format(h=i % 5), later) for i in range(10)] + [(201, None, "{}", later), (9, "EMS", "{", T0)]
+    again = [(i, "ED", payload.format(h=i % 7), T0) for i in range(10)] + [(200, None, "{}", T0), (300, "EMS", "{", later)]
+    folder, out = os.path.join(scratch_dir, "feed_messages.parquet"), os.path.join(scratch_dir, "out")
+    for part in (rows, again, again[:3]):  # stopped and resumed; the earliest copies come second
+        _write_parts(spark, folder, [part], FEED_MESSAGES)
+        for h in MS.run_message_stream(spark, folder, out, os.path.join(scratch_dir, "ckpt"), max_files_per_trigger=1):
+            h.awaitTermination()
     stream = sorted(MS.message_stream_metrics(spark, out).collect(), key=lambda r: str(r.source))
     batch = sorted(ingestion.message_ingestion(spark, scratch_dir, os.path.join(scratch_dir, "b")).collect(),
                    key=lambda r: str(r.source))
     assert stream == batch
+    for streamed, path, n in ((MS.stored_rows(spark, out, "ED"), "valid/ed_visits", 7), (MS.stored_rejects(spark, out), "rejects", 2)):
+        stored = spark.read.parquet(os.path.join(scratch_dir, "b", path))
+        assert streamed.columns == stored.columns and streamed.count() == n
+        assert sorted(map(str, streamed.collect())) == sorted(map(str, stored.collect()))
 
 
 def test_stream_queries_on_tables(spark, small_dir):
