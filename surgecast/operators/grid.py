@@ -52,11 +52,15 @@ class Feeds:
 
 @dataclass(frozen=True)
 class Spine:
-    """Bounds of the time spine, in microseconds since the epoch (start and end inclusive)."""
+    """Bounds of the time spine, in microseconds since the epoch (start and end inclusive).
+
+    ``latest_us`` is the time of the latest valid event, where it is known.
+    """
 
     start_us: int
     end_us: int
     width_hours: int
+    latest_us: int | None = None
 
     @property
     def step_us(self) -> int:
@@ -89,7 +93,7 @@ def spine_bounds(feeds: Feeds, width_hours: int = 6) -> Spine:
     lo, hi = int(row["lo"]), int(row["hi"])
     start = (lo // step) * step
     end = -((-hi) // step) * step
-    return Spine(start, end, width_hours)
+    return Spine(start, end, width_hours, hi)
 
 
 def time_spine(spark: SparkSession, spine: Spine) -> DataFrame:

@@ -196,15 +196,18 @@ def surge_labels_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(parts: GridParts, label_mode: str = "lookback", naloxone_types: list[str] | None = None,
-                   cells: DataFrame | None = None) -> DataFrame:
-    """The full feature grid: base, event, per-type, temporal, z-score, calendar, spatial, labels."""
+                   cells: DataFrame | None = None, causal: bool = False) -> DataFrame:
+    """The full feature grid: base, event, per-type, temporal, z-score, calendar, spatial, labels.
+
+    With ``causal``, no feature of a cell uses windows after its own.
+    """
     spark = parts.zips.sparkSession
     cells = cells if cells is not None else parts.cells
     pivot = G.naloxone_type_pivot(parts.grid, parts.feeds.naloxone, types=naloxone_types, width_hours=WIDTH_HOURS)
     n = shuffle_partitions(spark)
     df = cells.join(pivot.repartition(n, "zip_code"), list(G.CELL), "left")
     df = TF.temporal_features(df)
-    df = TF.velocity_zscore(df)
+    df = TF.velocity_zscore(df, causal=causal)
     df = TF.calendar_features(df)
     df = S.neighbor_features(df, S.neighbor_edges(parts.zips), parts.sparse)
     return L.surge_labels(df, mode=label_mode)
