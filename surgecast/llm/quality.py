@@ -2,17 +2,18 @@
 and bands of zstandard compression ratios.
 
 Text that repeats itself compresses far better than prose of its length, and noise such
-as encoded data compresses worse. Short texts compress less than long ones, so the band
-that prose falls into depends on the length. Both are measured in letters, as UTF-8 spends
-one byte on a Latin letter and two or three on others.
+as encoded data compresses worse. Symbols strewn among the words add length but say little:
+without them, such text compresses to a larger share of its length. Short texts compress less
+than long ones, so the limits depend on the length. All is measured in letters, as UTF-8
+spends one byte on a Latin letter and two or three on others.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from surgecast.llm.common import map_rows
 
 SYMBOLS = re.compile(r"[#*$%&|<>]")
-SYMBOL_WORDS = re.compile(rb"[^ \t\n\r\v\f#*$%&|<>]*[#*$%&|<>][^ \t\n\r\v\f]*")
+MARKS = (string.punctuation + " ").encode()
 FIRST_WIDE = 0x2E80  # ideographs and syllables lie from here on; each says about as much as two letters
 
 
@@ -31,34 +32,33 @@ FIRST_WIDE = 0x2E80  # ideographs and syllables lie from here on; each says abou
 class CompressionBands:
     """Limits for compressed bytes / letters, by number of letters.
 
-    ``whole`` lists (letters, least, most) for whole documents; between two lengths the
-    limits are interpolated. ``chunk_least`` and ``chunk_most`` hold for chunks of
+    ``whole`` lists (letters, least, most, least density) for whole documents; between two
+    lengths the limits are interpolated. The density is the ratio of the text, its words
+    joined by one space, over that of the same text without ASCII punctuation and blanks. ``chunk_least`` and ``chunk_most`` hold for chunks of
     ``chunk_bytes``; a document fails if more than half of its full chunks lie outside.
     Documents shorter than the first length have no limits: their ratio says little.
 
     The lower limits lie between filled-in templates, log lines and shuffled word lists
     (0.35 at 600 letters, 0.24 at 2,000, 0.22 from 8,000 on) and the most uniform real
     prose, such as licenses and manuals (0.46 at 1,000, 0.34 at 4,000, 0.30 at 70,000).
+    Such prose has a density of 0.90 at 500 letters and 0.91 to 1.01 from 1,000 on; with a
+    symbol between any two words it has 0.76 to 0.84.
     """
 
-    whole: tuple[tuple[int, float, float], ...] = (
-        (300, 0.42, 0.90), (600, 0.38, 0.85), (1000, 0.33, 0.80), (2000, 0.27, 0.75),
-        (4000, 0.25, 0.72), (8000, 0.24, 0.70), (16000, 0.23, 0.68), (64000, 0.22, 0.66))
+    whole: tuple[tuple[int, float, float, float], ...] = (
+        (300, 0.42, 0.90, 0.80), (600, 0.38, 0.85, 0.86), (1000, 0.33, 0.80, 0.88), (2000, 0.27, 0.75, 0.88),
+        (4000, 0.25, 0.72, 0.88), (8000, 0.24, 0.70, 0.88), (16000, 0.23, 0.68, 0.87), (64000, 0.22, 0.66, 0.86))
     chunk_bytes: int = 2048
     chunk_least: float = 0.26
     chunk_most: float = 0.75
     level: int = 3
 
-    def limits(self, n_letters: float) -> tuple[float, float]:
-        lengths = [row[0] for row in self.whole]
-        k = bisect_right(lengths, n_letters)
-        if k == 0:
-            return 0.0, float("inf")
-        if k == len(lengths):
-            return self.whole[-1][1:]
-        (a, low_a, high_a), (b, low_b, high_b) = self.whole[k - 1:k + 1]
-        part = (np.log(n_letters) - np.log(a)) / (np.log(b) - np.log(a))
-        return low_a + part * (low_b - low_a), high_a + part * (high_b - high_a)
+    def limits(self, n_letters: float) -> list[float]:
+        """Least and most ratio, and least density, for a text of that length."""
+        lengths, *limits = zip(*self.whole, strict=True)
+        if n_letters < lengths[0]:
+            return [0.0, float("inf"), 0.0]
+        return [float(np.interp(np.log(n_letters), np.log(lengths), values)) for values in limits]
 
 
 def letter_bytes(text: str) -> tuple[bytes, int]:
@@ -74,6 +74,14 @@ def letter_bytes(text: str) -> tuple[bytes, int]:
     return data, len(points) + int(np.count_nonzero(points >= FIRST_WIDE))
 
 
+def density(words: list[bytes], compress: Callable[[bytes], bytes]) -> float:
+    """Compressed size per letter of the words, over that of their letters and digits alone."""
+    joined = b" ".join(words)
+    sizes = [letter_bytes(data.decode("utf-8")) for data in (joined, joined.translate(None, MARKS))]
+    (marked, n_marked), (plain, n_plain) = [(len(compress(data)), letters) for data, letters in sizes]
+    return marked * n_plain / (n_marked * plain) if n_plain else 0.0
+
+
 def repeated_words(words: list[bytes], width: int = 3) -> int:
     """Words that lie in a window of ``width`` words found more than once in the text."""
     grams = list(zip(*(words[k:] for k in range(width)), strict=False))
@@ -95,12 +103,10 @@ def repeated_lines(text: str) -> int:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits for a document: fewest words, largest shares of repeated words and of words with symbols,
-    and compression bands."""
+    """Limits for a document: fewest words, largest share of repeated words, and compression bands."""
 
     min_words: int = 50
     max_repeat_pct: int = 50
-    max_symbol_pct: int = 30
     bands: CompressionBands = CompressionBands()
 
     def judge(self, text: str | None) -> tuple:
@@ -118,9 +124,9 @@ class QualityRules:
             chunk, letters = letter_bytes(data[k:k + bands.chunk_bytes].decode("utf-8", "ignore"))
             odd += not bands.chunk_least <= len(compress(chunk)) / letters <= bands.chunk_most
         whole, letters = letter_bytes(text)
-        least, most = bands.limits(letters)
-        kept = (not base_failed and 100 * len(SYMBOL_WORDS.findall(data)) <= self.max_symbol_pct * len(words)
-                and least <= len(compress(whole)) / letters <= most and 2 * odd <= len(full))
+        least, most, least_density = bands.limits(letters)
+        kept = (not base_failed and least * letters <= len(compress(whole)) <= most * letters and 2 * odd <= len(full)
+                and density(words, compress) >= least_density)
         return (len(words), len(b"".join(words).decode("utf-8")), len(SYMBOLS.findall(text)), repeated_lines(text),
                 repeats, ratio, odd, len(full), base_failed, kept)
 
@@ -133,7 +139,7 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``n_repeat_words``, ``ratio`` (compressed / UTF-8 bytes of the whole text),
     ``odd_chunks`` and ``n_chunks`` (full chunks outside the limits, and all),
     ``base_failed`` (too few words, or too many of them in repeated windows) and ``kept``,
-    which also needs few words with symbols and compression within the bands. A null or empty text has counts of zero, no
+    which also needs compression within the bands. A null or empty text has counts of zero, no
     ratio, and is not kept. Repeated rows and null ids give a row each.
     """
     return map_rows(docs.select(id_col, text_col), lambda doc_id, text: (doc_id, *rules.judge(text)),
