@@ -13,6 +13,7 @@ import gzip
 import hashlib
 import io
 import json
+import os
 import re
 import struct
 import uuid
@@ -22,12 +23,13 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 PACKAGE_BYTES = 16_000_000
 RANGE_BYTES = 4_000_000  # neighbouring records are fetched together up to this size
+MAX_TASKS = 20_000  # beyond this many ranges, a task fetches several one after another
 _RECORD_ID = "<urn:x-page:{}>"
 
 
@@ -40,6 +42,14 @@ class Member(NamedTuple):
     size: int
 
 
+def shared_folder(spark: SparkSession, folder: str) -> str:
+    """The folder as a URI: a path without a scheme lies in Spark's default file system."""
+    if ":" in folder.split("/")[0]:
+        return folder
+    store = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    return store.rstrip("/") + folder if not store.startswith("file:") else f"file://{os.path.abspath(folder)}"
+
+
 def read_directory(package: io.IOBase, length: int) -> list[Member]:
     """The members listed in the central directory of a package, also where it needs ZIP64 fields."""
     def read(start: int, size: int) -> bytes:
@@ -102,13 +112,14 @@ def parse_record(member: bytes) -> tuple[dict[str, str], bytes]:
 
 def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", min_revisit_bytes: int = 1000) -> DataFrame:
-    """Write a record for every row into packages below ``folder``; returns their paths (``package``).
+    """Write a record for every row into packages below ``folder``; returns their paths and sizes (``package``, ``bytes``).
 
     Of rows with equal payloads of ``min_revisit_bytes`` or more, the one with the largest
     id is the response and the others revisit it. A null payload is empty; a null id is
     written as such and never referred to. A task names its packages anew on each attempt,
     so only those in the result count. ``folder`` must be in a store that Arrow can open.
     """
+    target = shared_folder(pages.sparkSession, folder)
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"digest": F.sha1("payload"), "large": F.octet_length("payload") >= min_revisit_bytes})
@@ -118,8 +129,7 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     rows = rows.join(kept, ["digest", "large"], "left").select("id", "url", "payload", "digest", refers.alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (
-            fs.LocalFileSystem(), folder)
+        store, path = fs.FileSystem.from_uri(target)
         store.create_dir(path, recursive=True)
         archive, index, offset = io.BytesIO(), [], 0
 
@@ -130,7 +140,7 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 z.writestr(INDEX, "\n".join(index))
             with store.open_output_stream(name) as out:
                 out.write(package.getbuffer())
-            return pa.RecordBatch.from_arrays([pa.array([name])], ["package"])
+            return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([package.getbuffer().nbytes], pa.int64())], ["package", "bytes"])
 
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
@@ -144,17 +154,23 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         if index:
             yield finish()
 
-    return rows.mapInArrow(write, "package string")
+    return rows.mapInArrow(write, "package string, bytes long")
 
 
 def read_packages(packages: DataFrame, folder: str) -> DataFrame:
-    """Every record of the packages: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``digest`` and ``payload``.
+    """Every record of the packages that ``write_packages`` listed: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``digest`` and ``payload``.
 
     ``digest`` is the SHA-1 in hexadecimal, of the payload for responses and as recorded
     for revisits, whose payload is null. A package with a compressed archive is an error.
+    The number of tasks that fetch records follows from the bytes to read, as the rows that
+    name the ranges are tiny and would otherwise end up in one task.
     """
+    source = shared_folder(packages.sparkSession, folder)
+    total = packages.agg(F.sum("bytes")).first()[0] or 0
+    tasks = min(MAX_TASKS, total // RANGE_BYTES + 1)
+
     def store() -> fs.FileSystem:
-        return fs.FileSystem.from_uri(folder)[0] if "://" in folder or folder.startswith("file:") else fs.LocalFileSystem()
+        return fs.FileSystem.from_uri(source)[0]
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,5 +210,5 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
                                                  ["page_id", "refers_to", "url", "record_type", "digest", "payload"])
 
     ranges = packages.select("package").mapInArrow(locate, "package string, start long, lengths array<long>")
-    return ranges.repartition("package", "start").mapInArrow(
+    return ranges.repartition(tasks, "package", "start").mapInArrow(
         fetch, "page_id long, refers_to long, url string, record_type string, digest string, payload binary")
