@@ -15,6 +15,7 @@ from surgecast.functions.columns import window_start
 from surgecast.operators import alerts as A
 from surgecast.operators import grid as G
 from surgecast.operators import labels as L
+from surgecast.operators import outbreaks as OB
 from surgecast.operators import spatial as S
 from surgecast.operators import temporal as TF
 from surgecast.operators.ingest import all_present, valid_distinct
@@ -241,6 +242,11 @@ def surge_alerts(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFram
     return A.surge_alerts(monitored, F.lit(first).cast("timestamp"), k)
 
 
+def surge_clusters(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
+    """Outbreaks: surge alerts that touch in space and time, with where each began, how far it spread and how long it lasted."""
+    return OB.outbreaks(surge_alerts(spark, data_dir, k), neighbor_edges(spark, data_dir))
+
+
 def neighbor_surge_lift(spark: SparkSession, data_dir: str, label: str = "target_24h") -> DataFrame:
     """Does a surge spread? Share of cells that surge when a neighbour surged in the
     previous window, against the share when none did, and their ratio (lift).
