@@ -40,9 +40,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each text, by the multilingual vocabulary in the folder that TOKENIZER_DIR names."""
+    """Token ids of each text, and the text that they stand for, by the multilingual vocabulary in the folder that TOKENIZER_DIR names."""
     merges = bpe.Merges.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return bpe.encode_texts(docs, merges, slice_chars=1_000_000, known_words=200_000, decode=False)
+    return bpe.encode_texts(docs, merges, slice_chars=1_000_000, known_words=200_000)
 
 
 STAGES = [

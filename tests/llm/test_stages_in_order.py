@@ -31,6 +31,7 @@ def test_copies_and_leaks_go_and_the_rest_is_encoded(spark, scratch_dir):
     got = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch_dir).collect()}
     assert sorted(got) == list(range(12))
     assert all(len(np.frombuffer(r.ids, "<u4")) == r.n_tokens > 0 for r in got.values())
+    assert all(r.decoded.decode() == texts[k] for k, r in got.items())
 
 
 def test_no_documents(spark, scratch_dir):
