@@ -169,6 +169,16 @@ def test_naloxone_pivot_counts_sum_to_distributions(spark, small_dir):
     assert total == cells.select(F.sum("naloxone_dist_count")).first()[0]
 
 
+def test_stored_counts_spare_reading_the_events_again(spark, odd_dir, scratch_dir):
+    parts = surveillance.grid_parts(spark, odd_dir)
+    stored = surveillance.stored_parts(parts, scratch_dir)
+    pivot = G.naloxone_type_pivot(parts.grid, parts.feeds.naloxone)
+    assert pivot.exceptAll(stored.cells.select(pivot.columns)).isEmpty()
+    matrix = surveillance.feature_matrix(stored)
+    assert not [f for f in matrix.inputFiles() for table in ("ems_runs", "ed_visits", "naloxone_kits", "drug_seizures") if table in f]
+    assert matrix.exceptAll(surveillance.feature_matrix(parts).select(matrix.columns)).isEmpty()
+
+
 def test_naloxone_columns_are_named_by_their_own_type():
     few, more = type_columns(["pharmacy", "mail_order"]), type_columns(["PHARMACY", "Pharmacy", "mail_order", "pharmacy"])
     assert few == ["naloxone_pharmacy_count", "naloxone_mail_order_count"] and set(few) <= set(more)
