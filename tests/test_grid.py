@@ -12,7 +12,7 @@ from surgecast.operators import spatial as S
 from surgecast.operators import temporal as TF
 from surgecast.operators.grid import type_columns
 from surgecast.plans import surveillance, surveillance_sql
-from surgecast.schemas import DRUG_SEIZURES, ED_VISITS, EMS_RUNS, NALOXONE_KITS
+from surgecast.schemas import DRUG_SEIZURES, ED_VISITS, EMS_RUNS, NALOXONE_KITS, ZIP_PROFILES
 
 UTC = dt.timezone.utc
 
@@ -169,9 +169,18 @@ def test_naloxone_pivot_counts_sum_to_distributions(spark, small_dir):
     assert total == cells.select(F.sum("naloxone_dist_count")).first()[0]
 
 
-def test_stored_counts_spare_reading_the_events_again(spark, odd_dir, scratch_dir):
-    parts = surveillance.grid_parts(spark, odd_dir)
-    stored = surveillance.stored_parts(parts, scratch_dir)
+def test_stored_counts_spare_reading_the_events_again(spark, scratch_dir):
+    day = dt.datetime(2024, 1, 1, 1)
+    kits = [(day + dt.timedelta(hours=7 * k), f"{k % 2}", ("Pharmacy", "outreach")[k % 3 // 2], k, day) for k in range(12)]
+    kits += [kits[3], (day, "0", None, 5, day), (day, "elsewhere", "outreach", 5, day)]
+    calls = [(day + dt.timedelta(hours=5 * k), f"{k % 2}", "overdose", k % 3 == 0, "fatal", 4.5, day) for k in range(9)]
+    tables = {"ems_runs": (calls + calls[:2], EMS_RUNS), "ed_visits": ([], ED_VISITS), "naloxone_kits": (kits, NALOXONE_KITS),
+              "drug_seizures": ([], DRUG_SEIZURES),
+              "zip_profiles": ([(f"{k}", 40.0, -80 + k / 20, 1.0, 1.0, 1.0, 1.0, 9, 0.5, False) for k in range(2)], ZIP_PROFILES)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    parts = surveillance.grid_parts(spark, scratch_dir)
+    stored = surveillance.stored_parts(parts, f"{scratch_dir}/stored")
     pivot = G.naloxone_type_pivot(parts.grid, parts.feeds.naloxone)
     assert pivot.exceptAll(stored.cells.select(pivot.columns)).isEmpty()
     matrix = surveillance.feature_matrix(stored)
