@@ -2,7 +2,8 @@
 
 Zips differ in size by orders of magnitude, so a zip's events are not sorted as one group. They
 are cut into slices of time that are sorted by themselves; each slice starts from what the
-slices before it add up to. No pair of events is ever formed.
+slices before it add up to. No pair of events is ever formed. Events are read twice, for the
+slices' totals and in order, and are therefore stored in between.
 """
 
 from __future__ import annotations
@@ -10,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surgecast.session import new_run_dir
+from surgecast.sources.sinks import write_parquet
+
 HOUR_US = 3_600_000_000
 SLICE_US = 24 * HOUR_US
 
@@ -25,9 +29,14 @@ def happened_before(probes: DataFrame, points: DataFrame, key: str = "zip_code",
     slice_ = F.floor(F.col("at") / slice_us).alias("slice")
     rows = probes.select(key, "at", slice_, F.struct(F.lit(True).alias("is_probe"), *kept).alias("probe"))
     rows = rows.unionByName(points.select(key, "at", slice_, "n", F.struct("at", "value").alias("point")), True)
+    spark = probes.sparkSession
+    rows = spark.read.parquet(write_parquet(rows, new_run_dir(spark, "timeline")))
 
     earlier = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = rows.groupBy(key, "slice").agg(F.sum("n").alias("n"), F.max("point").alias("point"))
+    # Aggregates of plain numbers need no sorted input, unlike the largest struct.
+    totals = rows.groupBy(key, "slice").agg(F.sum("n").alias("n"), F.max("point.at").alias("at"),
+                                            F.max_by("point.value", "point.at").alias("value"))
+    slices = totals.withColumn("point", F.when(F.col("at").isNotNull(), F.struct("at", "value")))
     carried = slices.select(key, "slice", F.sum("n").over(earlier).alias("carried_n"),
                             F.max("point").over(earlier).alias("carried_point"))
     # Probes come first among rows of the same moment, as nulls do, so they don't see its points.

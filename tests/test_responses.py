@@ -49,6 +49,21 @@ def test_before_across_slices(spark):
         assert (r.n_before, r.last_at, r.last_value) == (sum(1 + t % 3 for t in before), last, last and 7 * last)
 
 
+def test_events_are_worked_out_once_and_totals_need_no_sorting(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    probes = spark.range(40).selectExpr("'a' AS zip_code", "id AS at").mapInArrow(counted, "zip_code string, at long")
+    points = spark.range(40).selectExpr("'a' AS zip_code", "id AS at", "1L AS n", "id AS value")
+    got = timeline.happened_before(probes, points, slice_us=10)
+    assert "SortAggregate" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.agg(F.sum("n_before")).first()[0] == 40 * 39 / 2 and seen.value == 40
+
+
 def test_last_naloxone_before_each_visit(spark, folder):
     supplies = valid(spark, folder, "NALOXONE").query("units_distributed > 0").groupby(["zip_code", "at"]).units_distributed.sum()
     expected = []
