@@ -124,3 +124,13 @@ def test_micro_batches_may_be_replayed_and_the_clock_may_step_back(spark, scratc
     firstseen.check_batch_time(batch(5), f"{scratch_dir}/times", 1)
     with pytest.raises(RuntimeError):
         firstseen.check_batch_time(batch(20), f"{scratch_dir}/times", 2)
+
+
+def test_large_input_is_taken_in_several_micro_batches(spark, scratch_dir, monkeypatch):
+    rows = _ems_rows(0, 30)
+    _feed_dir(spark, scratch_dir, [rows[:12], rows[5:20], rows[18:]])
+    monkeypatch.setattr(FS, "BATCH_BYTES", 1)
+    got = streams.feed_ingestion_stream(spark, scratch_dir, f"{scratch_dir}/run").where("source = 'EMS'").first()
+    assert (got.total_received, got.valid, got.duplicates) == (39, 30, 9)
+    batches = spark.read.parquet(f"{scratch_dir}/run/out/valid/ems_runs").select("batch_id").distinct().count()
+    assert batches == 3
