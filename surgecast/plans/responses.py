@@ -11,7 +11,7 @@ from surgecast.functions.columns import correlation
 from surgecast.operators import grid as G
 from surgecast.operators.ingest import valid_distinct
 from surgecast.operators.temporal import zip_window
-from surgecast.operators.timeline import HOUR_US, happened_before
+from surgecast.operators.timeline import HOUR_US, SLICE_US, happened_before
 from surgecast.plans.inputs import load_feeds, load_zips
 from surgecast.plans.surveillance import grid_parts
 from surgecast.schemas import FEED_BY_SOURCE
@@ -64,19 +64,21 @@ def confirmed_calls(calls: DataFrame, visits: DataFrame, hours: int = CONFIRMATI
     Both have ``zip_code`` and ``at`` in microseconds; both ends of the range count.
     """
     reach = hours * HOUR_US
-    moments = visits.groupBy("zip_code", "at").agg(F.count("*").alias("n"), F.lit(None).cast("long").alias("value"))
     columns = calls.columns
-    counted = happened_before(calls.withColumns({"called_at": F.col("at"), "at": F.col("at") + reach + 1}), moments)
-    # The first visit from the call on is the last one before it on a clock that runs backwards.
-    counted = counted.withColumnRenamed("n_before", "until").drop("last_at", "last_value")
-    reverse = happened_before(counted.withColumn("at", 1 - F.col("called_at")), moments.withColumn("at", -F.col("at")))
-    first = -F.col("last_at")
-    near = F.when(first <= F.col("called_at") + reach, first)
-    # Visits up to the end of the range and those from the call on overlap in the range only.
-    total = moments.groupBy("zip_code").agg(F.sum("n").alias("total"))
-    within = F.col("until") + F.col("n_before") - F.coalesce("total", F.lit(0))
-    return reverse.join(total, "zip_code", "left").withColumn("at", F.col("called_at")).select(
-        *columns, within.alias("ed_visits"), ((near - F.col("called_at")) / 60_000_000).alias("minutes_to_ed"))
+    slice_ = F.floor(F.col("at") / SLICE_US)
+    # Visits also go to earlier slices with calls that they can confirm, so a slice needs no other one.
+    reached = F.explode(F.sequence(F.floor((F.col("at") - reach) / SLICE_US), slice_)).alias("slice")
+    rows = calls.select("zip_code", "at", slice_.alias("slice"), F.struct(*columns).alias("call")).unionByName(
+        visits.select("zip_code", "at", reached, F.col("at").alias("visit_at")), True)
+    one_slice = Window.partitionBy("zip_code", "slice")
+    # All frames start at an end of the slice, as such frames grow and are never added up again.
+    onward, backward = one_slice.orderBy("at"), one_slice.orderBy(F.desc("at"))
+    until = F.count("visit_at").over(onward.rangeBetween(Window.unboundedPreceding, reach))
+    before = F.count("visit_at").over(onward.rangeBetween(Window.unboundedPreceding, -1))
+    first = F.min("visit_at").over(backward.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    found = rows.withColumns({"ed_visits": until - before, "first": first}).where("call IS NOT NULL")
+    near = F.when(F.col("first") <= F.col("at") + reach, F.col("first"))
+    return found.select("call.*", "ed_visits", ((near - F.col("at")) / 60_000_000).alias("minutes_to_ed"))
 
 
 def signal_lead_times(spark: SparkSession, data_dir: str, lags: int = 12) -> DataFrame:

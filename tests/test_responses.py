@@ -134,3 +134,12 @@ def test_visits_after_calls(spark, folder):
         inside = at[(at >= c.at) & (at <= c.at + 6 * HOUR)]
         expected = (len(inside), pytest.approx((inside[0] - c.at) / 6e7) if len(inside) else None)
         assert (got[c.n].ed_visits, got[c.n].minutes_to_ed) == expected
+
+
+def test_calls_and_visits_are_shuffled_together_once(spark):
+    events = spark.range(100).selectExpr("string(id % 3) AS zip_code", f"id * {HOUR} AS at")
+    found = responses.confirmed_calls(events, events, hours=30)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    # Each hour's visit is in one of three zips; a call sees its own and those every three hours after it.
+    assert {r["at"] // HOUR: (r.ed_visits, r.minutes_to_ed) for r in found.collect()} == {
+        k: (len(range(k, min(k + 30, 99) + 1, 3)), 0) for k in range(100)}
